@@ -35,7 +35,7 @@ def kind_sql(v: str) -> str:
 
 
 def json_nodes(files: DataFrame, keys: list[str], text_col: str = "content",
-               max_depth: int = 16, stop: Callable[[str, str], str] | None = None,
+               max_depth: int = 10, stop: Callable[[str, str], str] | None = None,
                keep_object_text: bool = False) -> DataFrame:
     """Nodes of every document of ``files`` (which must be JSON objects).
 

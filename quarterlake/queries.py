@@ -143,7 +143,7 @@ def scan_json_tree(spark, base_dir, dataset: str = "aggregated/transaction"):
 
 
 def _flatten(spark, base_dir, dataset):
-    parsed = parse_files(file_tree(_deliveries(spark, base_dir), dataset))
+    parsed = parse_files(file_tree(_deliveries(spark, base_dir), dataset), [dataset])
     return rows_of(parsed, dataset)
 
 
