@@ -49,9 +49,11 @@ def json_nodes(files: DataFrame, keys: list[str], text_col: str = "content",
         return f"({cont} AND NOT coalesce({stop(v, kind)}, false))" if stop else f"({cont})"
 
     root_kind = "'object'"
+    # The root value is only needed when a stop rule looks at it.
+    root_v = f"try_parse_json({text_col})" if stop else "CAST(NULL AS variant)"
     root = F.expr(f"CAST(named_struct('pos', CAST(array() AS array<int>), 'key', CAST(NULL AS string), "
-                  f"'txt', {text_col}, 'v', try_parse_json({text_col}), 'kind', {root_kind}, "
-                  f"'pending', {opened(f'try_parse_json({text_col})', root_kind)}) AS {NODE})")
+                  f"'txt', {text_col}, 'v', {root_v}, 'kind', {root_kind}, "
+                  f"'pending', {opened(root_v, root_kind)}) AS {NODE})")
     df = files.select(*keys, root.alias("n"))
 
     def children(pairs: str, key: str) -> str:
@@ -69,7 +71,9 @@ def json_nodes(files: DataFrame, keys: list[str], text_col: str = "content",
         "(t, w) -> struct(t AS t, w AS w))",
         "CAST(NULL AS string)")
     keep_txt = "IF(n.kind = 'object', n.txt, NULL)" if keep_object_text else "CAST(NULL AS string)"
-    closed = (f"named_struct('pos', n.pos, 'key', n.key, 'txt', {keep_txt}, 'v', n.v, "
+    # An expanded container is represented by its children from here on, so
+    # its value is dropped instead of being copied through every later level.
+    closed = (f"named_struct('pos', n.pos, 'key', n.key, 'txt', {keep_txt}, 'v', CAST(NULL AS variant), "
               f"'kind', n.kind, 'pending', false)")
     step = F.expr(
         f"CASE WHEN n.pending THEN concat(array(CAST({closed} AS {NODE})), "
