@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterlake.operators import extract
 from quarterlake.operators.filters import distinct_states as _distinct_states
 from quarterlake.operators.filters import slice_filter as _slice_filter
-from quarterlake.plans import (documents, geography, growth, insurance, loading, panels, reshape,
+from quarterlake.plans import (coverage, documents, geography, growth, insurance, loading, panels, reshape,
                                transactions, users, views)
 from quarterlake.operators.flatten import parse_files, rows_of
 from quarterlake.session import checkpoint_root
@@ -212,3 +212,6 @@ def national_series_export(spark, base_dir):
 def notebook_exports(spark, base_dir):
     return documents.notebook_exports(spark, _deliveries(spark, base_dir),
                                       work_dir(spark, base_dir, "notebook_exports", fresh=True))
+
+
+def state_coverage(spark, base_dir): return coverage.state_coverage(_deliveries(spark, base_dir))

@@ -188,3 +188,32 @@ def test_edge_extraction(spark):
     assert brands == [("a", 2.0)]
     first = {r.path: r.registered for r in json_first_registered(files).collect()}
     assert first["d5"] == 7.0 and first["d3"] == 0.0
+
+
+def test_state_coverage(spark, folder):
+    import datetime as dt
+    from collections import defaultdict
+
+    from quarterlake.plans.coverage import state_coverage
+    rows = _log(spark, folder).select("path", "modified_at").collect()
+    first, versions = {}, defaultdict(set)
+    for r in rows:
+        first[r.path] = min(first.get(r.path, r.modified_at), r.modified_at)
+        versions[r.path].add(r.modified_at)
+    groups, known = defaultdict(list), defaultdict(set)
+    for p in first:
+        keys = ref.path_keys(p)
+        if keys is None or keys[2] == 0 or not 1 <= keys[3] <= 4:
+            continue
+        groups[keys[0], keys[2], keys[3]].append((p, keys[1]))
+        if keys[1] != "All":
+            known[keys[0]].add(keys[1])
+    expected = []
+    for (ds, y, qtr), items in groups.items():
+        end_month = qtr * 3
+        end = (dt.date(y + (end_month == 12), end_month % 12 + 1, 1) - dt.timedelta(days=1))
+        states = {s for _, s in items if s != "All"}
+        late = sum(1 for p, _ in items if first[p].date() > end + dt.timedelta(days=75))
+        expected.append((ds, y, qtr, len(items), len(states), len(known[ds]) - len(states),
+                         any(s == "All" for _, s in items), sum(1 for p, _ in items if len(versions[p]) > 1), late))
+    assert_same_rows(state_coverage(_log(spark, folder)).collect(), expected, "coverage")
