@@ -160,15 +160,44 @@ def _best_partners(bounds: tuple[int, ...]) -> Callable:
     return run
 
 
-def _open_pairs(bounds: tuple[int, ...]) -> Callable:
-    """All surviving pairs of sets that lie in different groups so far."""
+def _common(a: np.ndarray, b: np.ndarray) -> int:
+    both = np.concatenate([a, b])
+    both.sort(kind="stable")
+    return int((both[1:] == both[:-1]).sum())
+
+
+def _joining_links(bounds: tuple[int, ...], percent: int) -> Callable:
+    """Links between sets that lie in different groups so far, verified on their full sets.
+
+    Two sets are compared in the first of their common buckets only, and no
+    further once their groups are found to be one.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
+        for table in _whole_groups(batches, 4 * BLOCK):
             group, home = table.column("component").to_numpy(), table.column("home").to_numpy(zero_copy_only=False)
+            band, bands = table.column("band").to_numpy(), np.array(table.column("bands").to_pylist(), np.int64)
             a, b = _surviving_pairs(table, bounds, lambda a, b: (group[a] != group[b]) & (home[a] | home[b]))
-            if len(a):
-                nodes = table.column("node").to_numpy()
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], names=["node", "partner"])
+            if not len(a):
+                continue
+            first = (bands[a] == bands[b]).argmax(1) == band[a]
+            nodes = table.column("node").to_numpy()
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("set")]
+            joined: dict[int, int] = {}
+
+            def root(x: int) -> int:
+                while x in joined:
+                    x = joined[x]
+                return x
+
+            links = []
+            for i, j in zip(a[first].tolist(), b[first].tolist()):
+                x, y = root(int(group[i])), root(int(group[j]))
+                size = len(sets[i]) + len(sets[j])
+                if x != y and 100 * (common := _common(sets[i], sets[j])) >= percent * (size - common):
+                    joined[max(x, y)] = min(x, y)
+                    links.append((nodes[i], nodes[j]))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*links)], names=["u", "v"])
 
     return run
 
@@ -192,10 +221,8 @@ def _verified(percent: int) -> Callable:
             keep = []
             for a, b in zip(batch.column(2), batch.column(3)):
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                both = np.concatenate([a, b])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
+                common = _common(a, b)
+                keep.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     return run
@@ -226,11 +253,11 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
 
     # Buckets with more than one set, in blocks where they are large.
     banded = distinct.select("node", F.posexplode("bands").alias("band", "key")) \
-        .select("node", F.xxhash64("band", "key").alias("bucket"))
+        .select("node", "band", F.xxhash64("band", "key").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     members = stored(banded.join(sizes, "bucket")
-                     .select("bucket", "node", blocks.alias("blocks")))
+                     .select("bucket", "band", "node", blocks.alias("blocks")))
     in_bucket = members.join(distinct.select("node", "signature"), "node")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
 
@@ -244,18 +271,15 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
                     .dropDuplicates(["doc_id"])
                     .mapInArrow(_hashed_sets(shingle), "node long, set binary"))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        return (pairs.select("node", "partner")
-                .join(hashed.withColumnRenamed("set", "left"), "node")
-                .join(hashed.select(F.col("node").alias("partner"), F.col("set").alias("right")), "partner")
-                .select("node", "partner", "left", "right")
-                .mapInArrow(_verified(percent), "u long, v long"))
-
-    links = stored(verified(first.where("node <> partner")))
+    first = first.where("node <> partner")
+    links = stored(first.join(hashed.withColumnRenamed("set", "left"), "node")
+                   .join(hashed.select(F.col("node").alias("partner"), F.col("set").alias("right")), "partner")
+                   .select("node", "partner", "left", "right")
+                   .mapInArrow(_verified(percent), "u long, v long"))
     groups = connected_components(links)
 
     # Second round: what may still join two groups.
-    grouped = first.select("node").join(groups, "node", "left") \
+    grouped = hashed.select("node").join(groups, "node", "left") \
         .select("node", F.coalesce("component", "node").alias("component"))
     placed = members.join(grouped, "node")
     counts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")) \
@@ -263,12 +287,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
                                F.count("*").alias("groups")).where("groups > 1")
     spread = F.when(F.col("component") == F.col("largest"), F.array(block)) \
         .otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
-    still_open = placed.join(counts, "bucket").select("bucket", F.explode(spread).alias("block"), "node", "component",
-                                                      block.alias("own")) \
-        .join(distinct.select("node", "signature"), "node") \
-        .select("bucket", "block", "node", "component", (F.col("own") == F.col("block")).alias("home"), "signature")
-    second = by_block(still_open).mapInArrow(_open_pairs(bounds), "node long, partner long").distinct()
-    more = verified(second)
+    still_open = placed.join(counts, "bucket") \
+        .select("bucket", F.explode(spread).alias("block"), "band", "node", "component", block.alias("own")) \
+        .join(distinct, "node").join(hashed, "node") \
+        .select("bucket", "block", "band", "node", "component", (F.col("own") == F.col("block")).alias("home"),
+                "signature", "bands", "set")
+    more = stored(by_block(still_open).mapInArrow(_joining_links(bounds, percent), "u long, v long"))
     groups = connected_components(links.union(more))
 
     labels = sets.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
