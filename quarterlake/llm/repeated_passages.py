@@ -93,11 +93,13 @@ def _settled(rank, stretch, doc, place, width) -> pa.RecordBatch:
     first = np.flatnonzero(new)[np.cumsum(new) - 1]
     removed = (doc != doc[first]) | (place != place[first])  # not if a row is there twice
     several = np.add.reduceat(new.astype(int), np.flatnonzero(new_rank))[np.cumsum(new_rank) - 1] > 1
-    # Where stretches differ, one row tells the other tasks so and the rest need not meet them.
-    alone = mixed(doc.astype(np.uint64) ^ mixed(place.astype(np.uint64))).view(np.int64)
+    # Where stretches differ, one row tells the other tasks so; the rest meet only equal stretches.
+    alone = mixed(rank.view(np.uint64) ^ mixed(stretch.view(np.uint64))).view(np.int64)
     rank = np.where(several & ~new_rank, alone, rank)
     gone = _merged(doc[removed], place[removed], width[removed])
     spread = mixed(gone[0].astype(np.uint64) + gone[1].astype(np.uint64)).view(np.int64)
+    new = np.flatnonzero(new)
+    new = new[np.argsort(order[new])]  # in the order of the texts, which takes less room in a shuffle
     kept = [x[new] for x in (rank, stretch, doc, place, width, several.astype(np.int32))]
     rows = [np.concatenate(x) for x in zip(kept, [spread, spread, *gone, np.full(len(spread), 2, np.int32)])]
     rows[4] = rows[4].astype(np.int32)
@@ -164,7 +166,7 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.add.at(marks, spans[:, 0] + spans[:, 1] + 1, -1)
                 at = np.flatnonzero(np.cumsum(marks))
                 rank = full[start + at]
-                yield (rank.view(np.int64), mixed(rank + np.uint64(1)).view(np.int64), np.full(len(at), row[0]),
+                yield (rank.view(np.int64), np.zeros(len(at), np.int64), np.full(len(at), row[0]),
                        row[1] + at, np.zeros(len(at), np.int64))
 
     return _collected(parts())
@@ -172,12 +174,13 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compared(rows: DataFrame) -> DataFrame:
     """What the tasks left open, settled between them: ``kind`` 1 or 2 for the rows that matter further."""
-    same = Window.partitionBy("rank")
-    open_ = F.when(F.col("kind") < 2, F.col("stretch"))
-    first = F.min(F.when(F.col("kind") < 2, F.struct("doc_id", "place"))).over(same)
-    differ = (F.min(open_).over(same) != F.max(open_).over(same)) | (F.max(F.col("kind") == 1).over(same))
-    kind = F.when(F.col("kind") > 0, F.col("kind")).when(differ, 1) \
-        .when(F.struct("doc_id", "place") != first, 2).otherwise(0)
+    same_rank, same = Window.partitionBy("rank"), Window.partitionBy("rank", "stretch")
+    unsettled = F.col("kind") < 2
+    stretch = F.when(unsettled, F.col("stretch"))
+    first = F.min(F.when(unsettled, F.struct("doc_id", "place"))).over(same)
+    differ = (F.min(stretch).over(same_rank) != F.max(stretch).over(same_rank)) \
+        | F.max(F.col("kind") == 1).over(same_rank)
+    kind = F.when(~unsettled | (F.struct("doc_id", "place") != first), 2).when(differ, 1).otherwise(0)
     return rows.withColumn("settled", kind).where("settled > 0") \
         .select("doc_id", "place", "width", F.col("settled").alias("kind"))
 
