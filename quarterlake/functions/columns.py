@@ -29,7 +29,7 @@ def quarter_end(start: Column) -> Column:
 
 def guarded_ratio(num: Column, den: Column, zero_value: float = 0.0) -> Column:
     """``num / den``; ``zero_value`` when den is 0; NULL when either is NULL."""
-    return F.when(den == 0, F.lit(zero_value)).otherwise(F.try_divide(num, den))
+    return F.when((den == 0) & num.isNotNull(), F.lit(zero_value)).otherwise(F.try_divide(num, den))
 
 
 def growth_pct(current: Column, previous: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Plain decimal notation with optional exponent; excludes NaN and infinities.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Leading or trailing whitespace, including Unicode spaces.
-EDGE_SPACE = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+EDGE_SPACE = r"^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$"
 
 
 def strip_text(c: Column) -> Column:

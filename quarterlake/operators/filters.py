@@ -27,14 +27,14 @@ class Slice:
     include_national: bool = True
 
     def only(self, *names: str) -> "Slice":
-        """The same slice keeping only the named filters (others cleared)."""
+        """The same slice keeping only the named filters (others cleared); national rows stay in or out."""
         keep = set(names)
         return Slice(
             year=self.year if "year" in keep else None,
             quarter=self.quarter if "quarter" in keep else None,
             states=self.states if "states" in keep else (),
             transaction_type=self.transaction_type if "transaction_type" in keep else None,
-            include_national=self.include_national if "include_national" in keep else True,
+            include_national=self.include_national,
         )
 
     def with_states(self, states) -> "Slice":

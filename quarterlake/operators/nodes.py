@@ -34,15 +34,27 @@ def kind_sql(v: str) -> str:
     return _KIND.format(v=v)
 
 
+def nesting(text: Column) -> Column:
+    """How deep brackets are nested in a JSON text; brackets inside strings can only raise it."""
+    brackets = F.split(F.regexp_replace(text, r"[^\[\]{}]+", ""), "")
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+
+    def follow(level: Column, bracket: Column) -> Column:
+        now = level["now"] + F.when(bracket.isin("[", "{"), 1).when(bracket.isin("]", "}"), -1).otherwise(0)
+        return F.struct(now.alias("now"), F.greatest(level["most"], now).alias("most"))
+
+    return F.aggregate(brackets, start, follow, lambda level: level["most"])
+
+
 def json_nodes(files: DataFrame, keys: list[str], text_col: str = "content",
-               max_depth: int = 10, stop: Callable[[str, str], str] | None = None,
+               stop: Callable[[str, str], str] | None = None,
                keep_object_text: bool = False) -> DataFrame:
     """Nodes of every document of ``files`` (which must be JSON objects).
 
     ``stop(v, kind)`` may return an SQL predicate; a container for which it
     holds is emitted but not expanded. ``keep_object_text`` keeps the JSON
-    text of object nodes (column ``txt``). A document nested deeper than
-    ``max_depth`` raises an error rather than being cut short.
+    text of object nodes (column ``txt``). The number of levels follows the
+    documents: one aggregation finds the deepest nesting of brackets first.
     """
     def opened(v: str, kind: str) -> str:
         cont = f"{kind} IN ('object', 'array')"
@@ -79,13 +91,11 @@ def json_nodes(files: DataFrame, keys: list[str], text_col: str = "content",
         f"CASE WHEN n.pending THEN concat(array(CAST({closed} AS {NODE})), "
         f"CAST(CASE WHEN n.kind = 'object' THEN {obj_children} ELSE {arr_children} END AS array<{NODE}>)) "
         f"ELSE array(n) END")
-    for _ in range(max_depth):
+    for _ in range(files.agg(F.max(nesting(F.col(text_col)))).first()[0] or 0):
         df = df.select(*keys, F.explode(step).alias("n"))
-    too_deep = F.raise_error(F.lit(f"JSON document nested deeper than {max_depth} levels"))
-    # A filter is never pruned away, so the depth check always runs.
-    df = df.where(F.when(F.col("n.pending"), too_deep.cast("boolean")).otherwise(F.lit(True)))
     cols = [*keys, "n.pos", "n.key", "n.kind", "n.v"] + (["n.txt"] if keep_object_text else [])
     return df.select(*cols)
 
+
 def depth(pos: Column | str = "pos") -> Column:
     return F.size(pos)

@@ -29,12 +29,15 @@ def top_state_districts(dtxn: DataFrame, k: int = 10) -> DataFrame:
     return top_k(per_pair, "total_amount", ["state", "district"], k)
 
 
+def pincode_totals(ttxn: DataFrame) -> DataFrame:
+    """Transaction amount per pincode over the periods in which a top-ten list named it."""
+    return (ttxn.where(F.col("entity_type").ilike("%pincode%"))
+            .groupBy(F.col("entity_name").alias("pincode")).agg(F.sum("amount").alias("total_amount")))
+
+
 def top_pincodes(ttxn: DataFrame, k: int = 10) -> DataFrame:
     """Largest pincodes of the top-ten lists, summed over the periods they were listed."""
-    pins = ttxn.where(F.col("entity_type").ilike("%pincode%"))
-    per_pin = (pins.groupBy(F.col("entity_name").alias("pincode"))
-               .agg(F.sum("amount").alias("total_amount")))
-    return top_k(per_pin, "total_amount", ["pincode"], k)
+    return top_k(pincode_totals(ttxn), "total_amount", ["pincode"], k)
 
 
 DISTRICT_TOTALS_SQL = """

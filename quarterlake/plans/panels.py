@@ -15,7 +15,7 @@ from quarterlake.plans import geography, growth, insurance, reshape, transaction
 
 
 def as_panel(name: str, df: DataFrame) -> DataFrame:
-    return df.select(F.lit(name).alias("panel"), F.to_json(F.struct(*df.columns)).alias("row"))
+    return df.select(F.lit(name).alias("panel"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
 
 
 def union_panels(panels: dict[str, DataFrame]) -> DataFrame:

@@ -349,15 +349,6 @@ SELECT *, CAST(row_number() OVER (ORDER BY total_amount DESC NULLS FIRST, state)
 FROM s ORDER BY total_amount DESC NULLS FIRST, state LIMIT 15
 """
 
-TOP_BOTTOM_STATES_SQL = """
-WITH s AS (SELECT state, sum(amount) AS total_amount FROM aggregated_transaction
-           WHERE state <> 'All' GROUP BY state),
-     r AS (SELECT *, row_number() OVER (ORDER BY total_amount DESC NULLS FIRST, state) AS rd,
-                     row_number() OVER (ORDER BY total_amount ASC NULLS LAST, state) AS ra FROM s)
-SELECT state, total_amount, CASE WHEN rd <= 5 THEN 'Top 5' ELSE 'Bottom 5' END AS category
-FROM r WHERE rd <= 5 OR ra <= 5
-"""
-
 NATIONAL_RECONCILIATION_SQL = """
 SELECT year, quarter, transaction_type,
        sum(CASE WHEN state = 'All' THEN amount END) AS national_amount,

@@ -63,8 +63,14 @@ def with_path_keys(files: DataFrame, dataset: str | None = None) -> DataFrame:
 
 
 def is_json_object(content: Column) -> Column:
-    """Whether the text is exactly one JSON object without duplicate keys."""
-    return content.rlike(r"^[\s]*\{") & F.try_parse_json(content).isNotNull()
+    """Whether the text is exactly one JSON object without duplicate keys.
+
+    The parser stops at the end of the first value. Text behind it breaks the
+    JSON once the content stands inside an array and inside an object.
+    """
+    within = [F.concat(F.lit(a), content, F.lit(b)) for a, b in (("[", "]"), ('{"x":', "}"))]
+    return (content.rlike(r"^[\s]*\{") & F.try_parse_json(within[0]).isNotNull()
+            & F.try_parse_json(within[1]).isNotNull())
 
 
 def file_tree(deliveries: DataFrame, dataset: str | None = None) -> DataFrame:

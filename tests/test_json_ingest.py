@@ -89,21 +89,53 @@ def test_deep_totals(spark, folder):
     assert_same_rows(got.collect(), expected, "deep totals")
 
 
-@pytest.mark.parametrize("triggers", [("amount", "count"), ("amount", "count", "amt"), ("amount", "amt")])
-def test_named_amounts(spark, folder, triggers):
-    docs = _docs(spark, folder, "aggregated/transaction")
-    expected = [(p, *r) for p, d in docs.items() for r in ref.named_amounts(d, triggers)]
-    got = json_named_amounts(scan_json_tree(_log(spark, folder), "aggregated/transaction"), triggers)
-    assert_same_rows(got.collect(), expected, "named amounts")
-
-
-def test_brand_counts(spark, folder):
-    sums = defaultdict(float)
-    for d in _docs(spark, folder, "aggregated/user", national=True).values():
-        for b, n in ref.brand_counts(d):
-            sums[b] += n
-    files = scan_json_tree(_log(spark, folder), "aggregated/user").where(F.col("state") == "All")
-    assert_same_rows(json_brand_counts(files).collect(), list(sums.items()), "brands")
+def test_named_amounts(spark):
+    """Hand-made documents: what counts as an amount, and names at any depth."""
+    docs = [("a", '{"name":"top","count":3,"in":[{"name":"low","amount":"2.5"},{"name":"other","amt":9}]}'),
+            ("b", '{"d":{"name":"x","count":1,"value":4}}'), ("c", '{"d":{"label":"y","amount":1}}')]
+    files = spark.createDataFrame(docs, "path string, content string")
+    assert_same_rows(json_named_amounts(files).collect(),
+                     [("a", "top", None), ("a", "low", 2.5), ("b", "x", 4.0)], "default keys")
+    assert ("a", "other", 9.0) in [tuple(r) for r in json_named_amounts(files, ("amt",)).collect()]
+
+
+def test_brand_counts(spark):
+    """Hand-made documents: brands add up over files, a missing figure counts as 0."""
+    docs = [("a", '{"u":[{"brand":" Alpha ","count":2},{"brand":"Beta","total":5}]}'),
+            ("b", '{"deep":{"er":[{"brand":"Alpha","value":"3"},{"brand":"Gamma","percentage":0.5}]}}')]
+    files = spark.createDataFrame(docs, "path string, content string")
+    assert_same_rows(json_brand_counts(files).collect(), [("Alpha", 5.0), ("Beta", 5.0), ("Gamma", 0.0)], "brands")
+
+
+def test_deep_document(spark):
+    """A document of 30 levels is read to its end."""
+    text = '{"d":' * 29 + '{"amount":7}' + "}" * 29
+    row = json_deep_totals(spark.createDataFrame([("p", text)], "path string, content string")).first()
+    assert row.amount == 7.0
+
+
+@pytest.mark.parametrize("text, valid", [
+    ('{"a":1}', True), (' {"a":1}\n', True), ('{"a":1} xyz', False), ('{"a":1}{"b":2}', False), ('{"a":1}}', False),
+    ('{"a":1},{"b":2}', False), ('[{"a":1}]', False), ('{"a":1', False)])
+def test_one_object_only(spark, text, valid):
+    from quarterlake.sources.deliveries import is_json_object
+    row = spark.createDataFrame([(text,)], "c string").select(is_json_object(F.col("c")).alias("ok")).first()
+    assert row.ok is valid
+
+
+@pytest.mark.parametrize("amount, count", [('"NaN"', "1"), ('"1d"', "1"), ('"Infinity"', "1"), ("1.5", "12345678901234567890")])
+def test_bad_number_fails_its_file_alone(spark, amount, count):
+    """Made-up deliveries: a figure that is no number, or too large, fails one file and no job."""
+    import datetime as dt
+
+    from quarterlake.operators.flatten import parse_files
+    from quarterlake.sources.deliveries import file_tree
+    body = '{"data":{"transactionData":[{"name":"n","paymentInstruments":[{"count":%s,"amount":%s}]}]}}'
+    path = "data/aggregated/transaction/country/india/state/x/2020/%d.json"
+    rows = [(path % 1, dt.datetime(2021, 1, 1), body % (count, amount)), (path % 2, dt.datetime(2021, 1, 1), body % (1, 2))]
+    log = spark.createDataFrame(rows, "path string, modified_at timestamp, content string")
+    status = {r.path: r.status for r in parse_files(file_tree(log)).select("path", "status").collect()}
+    assert status == {path % 1: "failed", path % 2: "loaded"}
 
 
 def test_first_registered(spark, folder):

@@ -115,3 +115,22 @@ def test_moving_average_fills_gaps(spark):
     assert [r.amount for r in rows] == [40.0, 0.0, 20.0, 60.0, 80.0]
     assert [r.amount_ma4 for r in rows] == [40.0, 20.0, 20.0, 30.0, 40.0]
     assert rows[0].period == dt.date(2020, 3, 31)
+
+
+def test_national_rows_stay_out_of_every_metric(spark):
+    """With include_national=False a national row changes no result that takes a filter."""
+    rows = [("a", 2020, 1, "x", 1, 10.0), ("b", 2021, 1, "x", 2, 30.0)]
+    national = ("All", 2021, 1, "x", 50, 4000.0)
+    flt = Slice(include_national=False)
+    for metric in (transactions.state_totals, transactions.quarterly_trends, transactions.type_breakdown,
+                   transactions.type_avg_value, transactions.quarter_pattern, transactions.type_quarter_trend,
+                   transactions.state_quarter_trends, transactions.state_type_avg_value, growth.yoy_growth):
+        assert sorted(map(tuple, metric(txn(spark, [*rows, national]), flt).collect())) \
+            == sorted(map(tuple, metric(txn(spark, rows), flt).collect())), metric.__name__
+
+
+def test_top_and_bottom_states(spark):
+    """Seven states and a national row: both ends are labelled, a state in both counts as top."""
+    rows = [(s, 2020, 1, "x", 1, float(k)) for k, s in enumerate("abcdefg")] + [("All", 2020, 1, "x", 1, 99.0)]
+    got = [(r.state, r.category) for r in transactions.top_bottom_states(txn(spark, rows)).collect()]
+    assert got == [(s, "Top 5") for s in "gfedc"] + [("b", "Bottom 5"), ("a", "Bottom 5")]

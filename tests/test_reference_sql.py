@@ -30,7 +30,6 @@ CASES = {
     "top_states": (q.top_states, transactions.TOP_STATES_SQL),
     "transaction_mix": (q.transaction_mix, transactions.TRANSACTION_MIX_SQL),
     "state_rankings": (q.state_rankings, transactions.STATE_RANKINGS_SQL),
-    "top_bottom_states": (q.top_bottom_states, transactions.TOP_BOTTOM_STATES_SQL),
     "national_reconciliation": (q.national_reconciliation, transactions.NATIONAL_RECONCILIATION_SQL),
     "district_totals": (q.district_totals, geography.DISTRICT_TOTALS_SQL),
     "top_districts": (q.top_districts, geography.TOP_DISTRICTS_SQL),
