@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlake.functions.columns import top_k
@@ -40,6 +40,21 @@ def top_pincodes(ttxn: DataFrame, k: int = 10) -> DataFrame:
     return top_k(pincode_totals(ttxn), "total_amount", ["pincode"], k)
 
 
+def district_concentration(dtxn: DataFrame, k: int = 10) -> DataFrame:
+    """Share of each state's amount in a quarter that its ``k`` largest districts hold.
+
+    Districts without any amount count in ``districts`` only. The share is
+    NULL where the state's total is NULL or 0.
+    """
+    period = ["state", "year", "quarter"]
+    per_district = dtxn.groupBy(*period, "district").agg(F.sum("amount").alias("amount"))
+    rank = F.row_number().over(Window.partitionBy(*period).orderBy(F.desc_nulls_last("amount")))
+    return (per_district.withColumn("rank", rank).groupBy(*period)
+            .agg(F.count("*").alias("districts"), F.sum("amount").alias("total_amount"),
+                 F.sum(F.when(F.col("rank") <= k, F.col("amount"))).alias("top_amount"))
+            .withColumn("top_share", F.try_divide("top_amount", "total_amount")))
+
+
 DISTRICT_TOTALS_SQL = """
 SELECT state, district, sum(amount) AS total_amount, CAST(sum(count) AS BIGINT) AS total_count
 FROM map_transaction GROUP BY state, district

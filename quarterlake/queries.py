@@ -75,6 +75,7 @@ def national_reconciliation(spark, base_dir): return transactions.national_recon
 def district_totals(spark, base_dir): return geography.district_totals(_t(spark, base_dir).map_transaction)
 def top_districts(spark, base_dir): return geography.top_districts(_t(spark, base_dir).map_transaction)
 def top_state_districts(spark, base_dir): return geography.top_state_districts(_t(spark, base_dir).map_transaction)
+def district_concentration(spark, base_dir): return geography.district_concentration(_t(spark, base_dir).map_transaction)
 def top_pincodes(spark, base_dir): return geography.top_pincodes(_t(spark, base_dir).top_transaction)
 
 def insurance_state_totals(spark, base_dir): return insurance.insurance_state_totals(_t(spark, base_dir).ins)

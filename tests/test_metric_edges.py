@@ -134,3 +134,11 @@ def test_top_and_bottom_states(spark):
     rows = [(s, 2020, 1, "x", 1, float(k)) for k, s in enumerate("abcdefg")] + [("All", 2020, 1, "x", 1, 99.0)]
     got = [(r.state, r.category) for r in transactions.top_bottom_states(txn(spark, rows)).collect()]
     assert got == [(s, "Top 5") for s in "gfedc"] + [("b", "Bottom 5"), ("a", "Bottom 5")]
+
+
+def test_district_concentration(spark):
+    """Repeated rows add up, districts without an amount are counted, a state without any has no share."""
+    rows = [("a", "x", 6.0), ("a", "x", 2.0), ("a", "y", 1.0), ("a", "z", 1.0), ("a", None, None), ("b", "x", None)]
+    table = spark.createDataFrame([("India", s, 2020, 1, d, 1, v) for s, d, v in rows], FACT_SCHEMAS["map_transaction"])
+    got = {r.state: tuple(r)[3:] for r in geography.district_concentration(table, k=2).collect()}
+    assert got == {"a": (4, 10.0, 9.0, 0.9), "b": (1, None, None, None)}
