@@ -7,7 +7,7 @@ position as soon as its rank is unique, in two steps that reach ever further:
 
 1. Of all positions, only anchors are compared by their first ``SHORT`` bytes. A
    string of ``LENGTH`` bytes has its anchor where the rank of ``SHORT`` bytes
-   is lowest, so equal strings have it at the same place, and about 3 positions
+   is lowest, so equal strings have it at the same place, and about 4 positions
    in 100 are anchors.
 2. Anchors found again are ranked by the whole stretch of strings that share
    them. An equal stretch earlier settles all its strings at once. Where stretches
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from quarterlake.llm.shingles import mixed
 from quarterlake.llm.storage import stored
 
-LENGTH, SHORT = 100, 32
+LENGTH, SHORT = 100, 48  # a longer SHORT gives more anchors, but fewer strings to look at one by one
 SPAN = LENGTH - SHORT + 1  # anchors to choose from in a string
 BYTES = 1 << 18  # of text ranked at once
 ROWS = 1 << 20  # positions a task compares among its own
@@ -51,9 +51,9 @@ def _ranks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ranks of all positions by ``SHORT`` and by ``LENGTH`` bytes; ``data`` has at least ``LENGTH``."""
     rank, reach, short = _FIRST[data], 1, None
     while 2 * reach <= LENGTH:
+        if reach < SHORT <= 2 * reach:
+            short = _double(rank, SHORT - reach)
         rank, reach = _double(rank, reach), 2 * reach
-        if reach == SHORT:
-            short = rank
     return short, mixed(_double(rank, LENGTH - reach))
 
 
@@ -232,7 +232,7 @@ def remove_repeated_passages(docs: DataFrame, keep: tuple[str, ...] = ()) -> Dat
         return rows.groupBy(*by_text).agg(F.collect_list("place").alias("places"), F.collect_list("width").alias("widths"))
 
     one = stored(_compared(named.mapInArrow(_stretches, _SCHEMA)))
-    two = _compared(named.join(listed(one.where("kind = 1")), ["doc_id", "tag"]).mapInArrow(_strings, _SCHEMA))
+    two = stored(_compared(named.join(listed(one.where("kind = 1")), ["doc_id", "tag"]).mapInArrow(_strings, _SCHEMA)))
     gone = listed(one.union(two).where("kind = 2"))
     kinds = dict(docs.dtypes)
     return texts.join(gone, ["doc_id", "tag"], "left").select("doc_id", "tag", "text", "places", "widths", *keep) \
