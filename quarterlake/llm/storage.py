@@ -8,13 +8,22 @@ from pyspark.sql import DataFrame
 
 from quarterlake.session import checkpoint_root
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and read it back.
 
     The result no longer depends on what made it, so a lost executor costs a
-    read and not the work behind it.
+    read and not the work behind it. The shuffle files of that work are deleted
+    at once, so they do not pile up over the steps of a job.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/llm/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/llm/{uuid.uuid4().hex}"
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
