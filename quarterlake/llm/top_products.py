@@ -20,44 +20,61 @@ from quarterlake.llm.vectors import matrix, meet, ranked, usable
 
 STEP = 1.1  # a bucket's longest vector is at most so many times its shortest
 BY_COORDINATE = 0.5  # the cosine from which a coordinate rules out more than it costs
+FEW = 0.05  # the share of vectors up to which picking them out is cheaper than multiplying all
+TOGETHER = 64  # queries multiplied at once
 EXACT = 2.0 ** 52  # up to here sums of whole numbers are exact in double precision
 
 
-def products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Exact inner products of whole numbers, saturated at the ends of 64 bits."""
-    if np.abs(vectors.astype(float)).max(initial=0) * np.abs(query.astype(float)).max(initial=0) * len(query) < EXACT:
-        return (vectors.astype(float) @ query.astype(float)).astype(np.int64)
-    exact = vectors.astype(object) @ query.astype(object)
-    return np.array([max(-2 ** 63, min(2 ** 63 - 1, int(x))) for x in exact], np.int64)
+def products(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole numbers, of rows with columns, saturated at the ends of 64 bits."""
+    a, b = vectors.astype(float), others.astype(float)
+    if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * len(b) < EXACT:
+        return (a @ b).astype(np.int64)
+    exact = vectors.astype(object) @ others.astype(object)
+    return np.array([max(-2 ** 63, min(2 ** 63 - 1, int(x))) for x in exact.ravel()], np.int64).reshape(exact.shape)
 
 
 def _best(k: int):
     def search(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        if not len(vectors) or not len(queries):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        vectors = vectors.sort_values("length", ascending=False)
+        ids, points, lengths = vectors["vec_id"].to_numpy(), matrix(vectors["vector"]), vectors["length"].to_numpy()
+        units = np.asfortranarray(points / np.maximum(lengths, 1e-300)[:, None])
+        names, wanted = queries["query_id"].to_numpy(), matrix(queries["vector"])
         found = []
-        if len(vectors) and len(queries):
-            vectors = vectors.sort_values("length", ascending=False)
-            ids, points, lengths = vectors["vec_id"].to_numpy(), matrix(vectors["vector"]), vectors["length"].to_numpy()
-            units = points / np.maximum(lengths, 1e-300)[:, None]
-            for query, point, length, least in zip(queries["query_id"].to_numpy(), matrix(queries["vector"]),
-                                                   queries["length"].to_numpy(), queries["least"].to_numpy()):
-                left = np.arange(len(ids))
-                if least > 0:  # else any vector may be among the best
-                    left = left[:np.searchsorted(-lengths, -least / length * (1 - 1e-9), "right")]
-                    cosine = least / (length * lengths[0]) * (1 - 1e-9)
-                    if BY_COORDINATE <= cosine < 1:
-                        at = np.abs(point).argmax()
-                        x = point[at] / length
-                        off = np.sqrt(max(0.0, (1 - cosine ** 2) * (1 - x ** 2))) + 1e-9
-                        # Of all unit vectors at this cosine or above, none has a smaller part along x.
-                        if abs(x) < cosine:
-                            left = left[units[left, at] * np.sign(x) >= cosine * abs(x) - off]
-                left = left[ids[left] != query]
-                scores = products(points[left], point)
-                reach = np.partition(scores, max(0, len(scores) - k))[max(0, len(scores) - k)] if len(scores) else 0
-                top = np.flatnonzero(scores >= reach)
-                order = top[np.lexsort((ids[left][top], ~scores[top]))][:k]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[left][order], "score": scores[order]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+
+        def keep(query: int, near: np.ndarray, scores: np.ndarray) -> None:
+            near, scores = near[near != query], scores[near != query]
+            reach = np.partition(scores, max(0, len(scores) - k))[max(0, len(scores) - k)] if len(scores) else 0
+            top = np.flatnonzero(scores >= reach)
+            order = top[np.lexsort((near[top], ~scores[top]))][:k]
+            found.append(pd.DataFrame({"query_id": query, "vec_id": near[order], "score": scores[order]}))
+
+        by_length = []  # how many vectors are long enough, for queries that no coordinate narrows down
+        for row, (point, length, least) in enumerate(zip(wanted, queries["length"].to_numpy(),
+                                                         queries["least"].to_numpy())):
+            end = len(ids)
+            if least > 0:  # else any vector may be among the best
+                end = int(np.searchsorted(-lengths, -least / length * (1 - 1e-9), "right"))
+                cosine = least / (length * lengths[0]) * (1 - 1e-9)
+                at = np.abs(point).argmax()
+                x = point[at] / length
+                if BY_COORDINATE <= cosine < 1 and abs(x) < cosine:
+                    off = np.sqrt(max(0.0, (1 - cosine ** 2) * (1 - x ** 2))) + 1e-9
+                    # Of all unit vectors at this cosine or above, none has a smaller part along x.
+                    left = np.flatnonzero(units[:end, at] * np.sign(x) >= cosine * abs(x) - off)
+                    if len(left) < FEW * end:
+                        keep(names[row], ids[left], products(points[left], point))
+                        continue
+            by_length.append((end, row))
+        by_length.sort()
+        for start in range(0, len(by_length), TOGETHER):
+            some = by_length[start:start + TOGETHER]
+            end, rows = some[-1][0], [row for _, row in some]
+            for row, scores in zip(rows, products(wanted[rows], points[:end].T)):
+                keep(names[row], ids[:end], scores)
+        return pd.concat(found)
 
     return search
 
@@ -87,11 +104,13 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
 
     def thresholds(frames):
         for frame in frames:
-            least = []
-            for query, point in zip(frame["query_id"].to_numpy(), frame["vector"]):
-                scores = products(points[ids != query], np.asarray(point))
-                least.append(float(np.partition(scores, len(scores) - k)[len(scores) - k]) if len(scores) >= k
-                             else -np.inf)
+            least = np.full(len(frame), -np.inf)
+            if len(ids) >= k:
+                for at in range(0, len(frame), TOGETHER):
+                    some = frame.iloc[at:at + TOGETHER]
+                    scores = products(matrix(some["vector"]), points.T).astype(float)
+                    scores[some["query_id"].to_numpy()[:, None] == ids] = -np.inf
+                    least[at:at + TOGETHER] = np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k]
             yield frame.assign(least=least)
 
     bounded = stored(queries.mapInPandas(thresholds, "query_id long, vector array<long>, length double, least double"))
