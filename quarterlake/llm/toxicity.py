@@ -4,13 +4,17 @@ Two words are alike if they share subsequences of ``PART`` letters, gaps lowerin
 the weight; so ``id-xiot`` stays close to the insult it hides. The machine is
 trained on words of labelled texts in the space that a few landmark words span
 (Nystroem's method). Its decision is then a sum over a word's subsequences, so one
-table of weights scores any text in one pass. A text is as toxic as its worst word.
+table of weights scores any text in one pass.
+
+Insults make a text toxic wherever they stand. Other words do so only where they are
+frequent; they are known by how they begin, as their endings vary. A text's score comes
+from its worst word and from its share of words with such beginnings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import combinations
 
@@ -26,6 +30,9 @@ GAPS = 2  # letters it may leave out
 DECAY = 0.8  # weight of a subsequence for each letter left out
 SYMBOLS = 28  # word end, a-z, other letters
 TOGETHER = 128  # texts scored at once
+BEGINNINGS = range(3, 9)  # letters of a word's beginning
+FEW = 20  # added to each text's number of words, so that one marked word says little in a short text
+CLEAR = 6.0  # standard deviations by which a telling beginning stands out; shuffled labels reach 5.4
 #: Ways to leave out letters: distances from the first letter to the others.
 STEPS = [(*inner, last) for last in range(PART - 1, PART + GAPS) for inner in combinations(range(1, last), PART - 2)]
 
@@ -114,28 +121,43 @@ def _table(word: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Landmark words with their weights, and the line from a text's worst word to the log odds."""
+    """Landmark words with their weights, beginnings of marked words, and the log odds over a text's findings and 1."""
 
     landmarks: tuple[str, ...]
     weights: tuple[float, ...]
-    slope: float
-    offset: float
+    beginnings: tuple[str, ...]
+    line: tuple[float, float, float]
 
     @cached_property
     def table(self) -> np.ndarray:
         return sum((w * _table(word) for word, w in zip(self.landmarks, self.weights)),
                    np.zeros(SYMBOLS ** PART, np.float32)).astype(np.float32)
 
-    def margins(self, texts: list[str]) -> np.ndarray:
-        """The score of the worst word of each text; 0 for a text without words."""
+    def findings(self, texts: list[str]) -> np.ndarray:
+        """For each text the score of its worst word and its marked words in a hundred; 0 without words."""
         codes, text = spelled(texts)
-        worst = np.zeros(len(texts))
         sums = word_sums(codes, self.table)
-        np.maximum.at(worst, text[:len(sums)], sums)
-        return worst
+        text = text[:len(sums)]
+        worst = np.zeros(len(texts))
+        np.maximum.at(worst, text, sums)
+        first, marked = np.flatnonzero(codes == 0)[:len(sums)] + 1, np.zeros(len(sums), bool)
+        for beginning in self.beginnings:
+            at = np.arange(len(sums))
+            for k, code in enumerate(spelled([beginning])[0][1:-1]):  # a shorter word ends in a 0, which differs
+                at = at[codes[first[at] + k] == code]
+            marked[at] = True
+        share = np.bincount(text[marked], minlength=len(texts)) / (np.bincount(text, minlength=len(texts)) + FEW)
+        return np.stack([worst, 100 * share], 1)
 
     def probabilities(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.offset, -50, 50)))
+        return 1 / (1 + np.exp(-np.clip(self.findings(texts) @ self.line[:2] + self.line[2], -50, 50)))
+
+
+def _distinct_words(text: str) -> set[str]:
+    """The words of a text as they are spelled, with ``ø`` for all letters but a to z."""
+    codes = spelled([text])[0]
+    spelling = bytes(np.where(codes == 27, 26 + 97, codes + 96).astype(np.uint8)).decode("ascii")
+    return set(spelling.replace("{", "ø").split("`")) - {""}
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,15 +165,48 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, toxic = [], []
         for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            codes = spelled([text])[0]
-            found = set(bytes(np.where(codes == 27, 26 + 97, codes + 96).astype(np.uint8)).decode("ascii").split("`"))
-            found.discard("")
+            found = _distinct_words(text)
             words += found
             toxic += [label] * len(found)
         yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(toxic, pa.int32())],
                                          names=["word", "toxic"])
 
 
+def _beginnings(insults: set[str]) -> Callable:
+    """The distinct beginnings of words of each text without ``insults``, with its label."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words = _distinct_words(text)
+                if words.isdisjoint(insults):
+                    found = list({w[:n] for w in words for n in BEGINNINGS if n <= len(w)})
+                    yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()),
+                                                      pa.array([label] * len(found), pa.int32())],
+                                                     names=["word", "toxic"])
+
+    return run
+
+
+def _counts(labelled: DataFrame) -> DataFrame:
+    """In how many toxic texts, and in how many at all, each ``word`` occurs."""
+    return labelled.groupBy("word").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
+
+
+def _telling_beginnings(chosen: DataFrame, p: float, insults: list[str], most: int) -> tuple[str, ...]:
+    """Beginnings found mostly in toxic texts, the clearest first, none of which begins another.
+
+    Only texts without insults count, so insults frequent in one language do not hide the words of another.
+    """
+    counts = _counts(chosen.mapInArrow(_beginnings(set(insults)), "word string, toxic int"))
+    z = (F.col("t") - p * F.col("n")) / F.sqrt(p * (1 - p) * (F.col("n") + 1))
+    found: list[str] = []
+    for row in counts.where((2 * F.col("t") > F.col("n")) & (z >= CLEAR)) \
+            .orderBy(F.desc(z), F.desc(F.length("word")), "word").limit(100 * most).collect():
+        if len(found) < most and not any(row.word.startswith(f) or f.startswith(row.word) for f in found):
+            found.append(row.word)
+    return tuple(found)
+
+
 def _svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0, rounds: int = 400) -> np.ndarray:
     """Weights of a linear machine without offset: squared hinge loss, both classes of equal weight."""
     share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())) * cost
@@ -164,16 +219,17 @@ def _svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0, rounds: int = 400) ->
     return w
 
 
-def _line(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the log odds over margins, by Newton's method with smoothed targets (Platt)."""
+def _line(findings: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
+    """Weights of the log odds over findings and 1, by Newton's method with smoothed targets (Platt)."""
     positive, negative = labels.sum(), (1 - labels).sum()
     target = np.where(labels > 0, (positive + 1) / (positive + 2), 1 / (negative + 2))
-    x, w = np.stack([margins, np.ones_like(margins)], 1), np.zeros(2)
+    x = np.column_stack([findings, np.ones(len(findings))])
+    w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
+        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(len(w))
         w = w - np.clip(np.linalg.solve(hessian, x.T @ (p - target) + 1e-3 * w), -5, 5)
-    return float(w[0]), float(w[1])
+    return tuple(w.tolist())
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, landmarks: int = 64,
@@ -181,9 +237,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, landm
     """Learn from the texts of ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` marks with 1 or 0.
 
     Uses at most ``sample`` labels, chosen by a hash of their id, and equal texts once. Toxic words are those whose
-    share of toxic texts stands out most; up to ``clean_words`` words of clean texts stand
-    against them, those first that the machine would take for toxic. With one label
-    only, every text gets that label's share as its score.
+    share of toxic texts stands out most, marked words those whose beginnings do so in texts
+    without these. Up to ``clean_words`` words of clean texts stand against the toxic ones, those first that the
+    machine would take for toxic. With one label only, every text gets that label's share as its score.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample)
@@ -193,9 +249,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, landm
     positive, total = n.get(1, 0), max(1, sum(n.values()))
     p = positive / total
     if p in (0.0, 1.0):
-        return ToxicityModel((), (), 0.0, 5.0 if p else -5.0)
-    counts = chosen.mapInArrow(_words, "word string, toxic int").groupBy("word") \
-        .agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
+        return ToxicityModel((), (), (), (0.0, 0.0, 5.0 if p else -5.0))
+    counts = _counts(chosen.mapInArrow(_words, "word string, toxic int"))
     stands_out = (F.col("t") - p * F.col("n")) / F.sqrt(p * (1 - p) * (F.col("n") + 1))
     leading = counts.select("word", stands_out.alias("z")).orderBy(F.desc("z"), "word").limit(landmarks).collect()
     bad = [r.word for r in leading if r.z >= 0.6 * leading[0].z] or [leading[0].word]
@@ -217,19 +272,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, landm
         w = _svm(x[used], y[used])
         worst = np.argsort(-(x @ w) * (y < 0))[:500]
         used = np.union1d(used, worst[y[worst] < 0])
-    model = ToxicityModel(chosen_landmarks, tuple((whiten @ _svm(x[used], y[used])).tolist()), 1.0, 0.0)
+    model = ToxicityModel(chosen_landmarks, tuple((whiten @ _svm(x[used], y[used])).tolist()),
+                          _telling_beginnings(chosen, p, bad, landmarks), (0.0, 0.0, 0.0))
 
-    def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(model.margins(batch.column(0).to_pylist())), batch.column(1)],
-                                             names=["margin", "toxic"])
-
-    seen = chosen.mapInArrow(margins, "margin double, toxic int").toPandas()
-    # A text marked toxic whose words are all like those of clean texts says nothing about where insults begin.
-    usual = seen.loc[seen["toxic"] == 0, "margin"].quantile(0.995)
-    telling = seen[(seen["toxic"] == 0) | (seen["margin"] > usual)]
-    slope, offset = _line(telling["margin"].to_numpy(), telling["toxic"].to_numpy().astype(float))
-    return ToxicityModel(model.landmarks, model.weights, slope, offset)
+            worst, marked = model.findings(batch.column(0).to_pylist()).T
+            yield pa.RecordBatch.from_arrays([pa.array(worst), pa.array(marked), batch.column(1)],
+                                             names=["worst", "marked", "toxic"])
+
+    seen = chosen.mapInArrow(findings, "worst double, marked double, toxic int").toPandas()
+    return replace(model, line=_line(seen[["worst", "marked"]].to_numpy(), seen["toxic"].to_numpy(float)))
 
 
 def _scorer(model: ToxicityModel) -> Callable:
