@@ -12,7 +12,7 @@ against one partner, the surviving one with most survivors of its own; this
 joins groups of many near copies by one link a member. In the second round only
 pairs that still lie in different groups are compared, all of them, so no link
 that would join two groups is lost. Buckets over ``BLOCK`` sets are dealt out in
-blocks.
+blocks, in the second round one for each pair of slices, so no task holds a whole bucket.
 """
 
 from __future__ import annotations
@@ -176,7 +176,9 @@ def _joining_links(bounds: tuple[int, ...], percent: int) -> Callable:
         for table in _whole_groups(batches, 4 * BLOCK):
             group, home = table.column("component").to_numpy(), table.column("home").to_numpy(zero_copy_only=False)
             band, bands = table.column("band").to_numpy(), np.array(table.column("bands").to_pylist(), np.int64)
-            a, b = _surviving_pairs(table, bounds, lambda a, b: (group[a] != group[b]) & (home[a] | home[b]))
+            guest = table.column("guest").to_numpy(zero_copy_only=False)
+            a, b = _surviving_pairs(table, bounds, lambda a, b: (group[a] != group[b])
+                                    & (home[a] & guest[b] | guest[a] & home[b]))
             if not len(a):
                 continue
             first = (bands[a] == bands[b]).argmax(1) == band[a]
@@ -228,6 +230,26 @@ def _verified(percent: int) -> Callable:
     return run
 
 
+def _dealt(placed: DataFrame) -> DataFrame:
+    """Deal ``placed(bucket, band, node, component, blocks)`` out so that all pairs of different components meet.
+
+    One of any such pair lies outside its bucket's largest component. These outsiders are cut into slices, all sets
+    into home slices, and each block takes one of either: about ``2 * BLOCK`` sets, however large the bucket is.
+    """
+    counts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")) \
+        .groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                               F.ceil((F.sum("n") - F.max("n")) / BLOCK).cast("int").alias("slices"),
+                               F.count("*").alias("groups")).where("groups > 1")
+    home = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    guest = F.when(F.col("component") != F.col("largest"), F.pmod(F.xxhash64("node", F.lit(1)), F.col("slices")).cast("int"))
+    at_home = F.transform(F.sequence(F.lit(0), F.col("slices") - 1), lambda k: F.struct(home.alias("h"), k.alias("g")))
+    as_guest = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(k.alias("h"), guest.alias("g")))
+    places = F.when(guest.isNull(), at_home).otherwise(F.array_union(at_home, as_guest))
+    return placed.join(counts, "bucket").withColumn("at", F.explode(places)).select(
+        "bucket", (F.col("at.h").cast("long") * F.col("slices") + F.col("at.g")).alias("block"), "band", "node",
+        "component", (home == F.col("at.h")).alias("home"), F.coalesce(guest == F.col("at.g"), F.lit(False)).alias("guest"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, miss: float = 1e-6) -> DataFrame:
     """Group ``docs(doc_id, text)`` whose word shingle sets overlap by at least ``percent`` per cent.
 
@@ -267,7 +289,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     first = stored(by_block(in_bucket.select("bucket", block.alias("block"), "node", "signature"))
                    .mapInArrow(_best_partners(bounds), "node long, partner long, weight long")
                    .groupBy("node").agg(F.max_by("partner", F.struct("weight", "partner")).alias("partner")))
-    hashed = stored(rows.join(first.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    # A set may have its only partners in other blocks of its buckets.
+    may_link = first.select("node").union(members.where("blocks > 1").select("node"))
+    hashed = stored(rows.join(may_link.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
                     .dropDuplicates(["doc_id"])
                     .mapInArrow(_hashed_sets(shingle), "node long, set binary"))
 
@@ -281,17 +305,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     # Second round: what may still join two groups.
     grouped = hashed.select("node").join(groups, "node", "left") \
         .select("node", F.coalesce("component", "node").alias("component"))
-    placed = members.join(grouped, "node")
-    counts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")) \
-        .groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                               F.count("*").alias("groups")).where("groups > 1")
-    spread = F.when(F.col("component") == F.col("largest"), F.array(block)) \
-        .otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
-    still_open = placed.join(counts, "bucket") \
-        .select("bucket", F.explode(spread).alias("block"), "band", "node", "component", block.alias("own")) \
-        .join(distinct, "node").join(hashed, "node") \
-        .select("bucket", "block", "band", "node", "component", (F.col("own") == F.col("block")).alias("home"),
-                "signature", "bands", "set")
+    still_open = _dealt(members.join(grouped, "node")).join(distinct, "node").join(hashed, "node") \
+        .select("bucket", "block", "band", "node", "component", "home", "guest", "signature", "bands", "set")
     more = stored(by_block(still_open).mapInArrow(_joining_links(bounds, percent), "u long, v long"))
     groups = connected_components(links.union(more))
 
