@@ -3,8 +3,9 @@
 A classifier trained on labelled rows gives each document a probability for every
 domain. Documents then get rates, how often each is to be used, such that the
 expected tokens of every domain meet their target while rates stay close to 1.
-The rates are found by projected gradient descent on the squared distance to the
-targets; each step is one aggregation in Spark.
+The rates follow from one price for each domain. Prices are found by gradient steps,
+scaled so that rare domains move as fast as large ones; each step is one aggregation
+in Spark.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from quarterlake.llm.storage import stored
 
 PAIRS = 2048  # features: hashed pairs of neighbouring bytes
-PULL = 1e-4  # weight of the wish to keep rates at 1
+LEAST = 1e-9  # added to the domain matrix, so that it can be inverted when a domain has no tokens
 
 
 def _features(text: str) -> np.ndarray:
@@ -82,19 +83,15 @@ def _posteriors(model: DomainModel) -> Callable:
     return run
 
 
-def _rate(steps: list[list[float]], size: float) -> Column:
-    """A document's rate after ``steps``, each given by how far every domain was from its target."""
-    rate = F.lit(1.0)
-    if steps:
-        history = F.array(*[F.array(*map(F.lit, s)) for s in steps])
-        off = lambda step: F.aggregate(F.zip_with("hundredths", step, lambda p, s: p * s / 100), F.lit(0.0),
-                                       lambda a, b: a + b)
-        rate = F.aggregate(history, rate, lambda r, s: F.greatest(F.lit(0.0), r - size * (off(s) + PULL * (r - 1))))
-    return rate
+def _rate(prices: np.ndarray) -> Column:
+    """A document's rate: 1 less the prices of its domains, but not below 0."""
+    cost = F.aggregate(F.zip_with("hundredths", F.array(*map(F.lit, prices.tolist())), lambda p, s: p * s / 100),
+                       F.lit(0.0), lambda a, b: a + b)
+    return F.greatest(F.lit(0.0), 1 - cost)
 
 
 def mix_to_targets(docs: DataFrame, model: DomainModel, targets: dict[str, float], close: float = 0.002,
-                   rounds: int = 60) -> DataFrame:
+                   rounds: int = 200) -> DataFrame:
     """Rates for ``docs(doc_id, text)`` with which the expected tokens of each domain meet ``targets``.
 
     ``targets`` are shares of all tokens (words between white space); a domain not named keeps its own, and all are
@@ -102,8 +99,8 @@ def mix_to_targets(docs: DataFrame, model: DomainModel, targets: dict[str, float
     ``copies``: the rate rounded up or down by a hash of the id, up as often as its fraction says.
 
     Probabilities are used in hundredths, so documents alike in all domains are one row while rates are sought.
-    Descent ends when every share is within ``close`` of its target, or after ``rounds`` steps if no
-    rates reach them. Null and empty texts have no tokens and rates like any other. Rows are treated one by one.
+    The search ends when every share is within ``close`` of its target; if that takes more than ``rounds`` steps,
+    the targets are out of reach and a ``ValueError`` names the shares that were reached. Null and empty texts have no tokens and rates like any other. Rows are treated one by one.
     """
     found = stored(docs.select(F.col("doc_id").cast("long"), "text")
                    .mapInArrow(_posteriors(model), "doc_id long, tokens long, hundredths array<int>"))
@@ -113,20 +110,23 @@ def mix_to_targets(docs: DataFrame, model: DomainModel, targets: dict[str, float
     pairs = alike.agg(F.sum("tokens"), *[F.sum(F.col("tokens") * parts[a] * parts[b]) for a in n for b in n],
                       *[F.sum(F.col("tokens") * parts[d]) for d in n]).first()
     total = float(pairs[0] or 0)
-    steps: list[list[float]] = []
-    size = 1.0
+    prices = np.zeros(len(n))
     if total:
         own = np.array(pairs[1 + len(n) ** 2:], float) / total
         wanted = np.array([targets.get(d, own[k]) for k, d in enumerate(model.domains)])
         wanted /= wanted.sum()
-        size = 1 / (float(np.linalg.eigvalsh(np.array(pairs[1:1 + len(n) ** 2], float).reshape(len(n), -1) / total)[-1])
-                    + PULL)
+        scale = np.linalg.inv(np.array(pairs[1:1 + len(n) ** 2], float).reshape(len(n), -1) / total
+                              + LEAST * np.eye(len(n)))
         have = own
-        while np.abs(have - wanted).max() > close and len(steps) < rounds:
-            steps.append((have - wanted).tolist())
-            used = alike.withColumn("used", F.col("tokens") * _rate(steps, size))
+        for _ in range(rounds):
+            if np.abs(have - wanted).max() <= close:
+                break
+            prices += scale @ (have - wanted)
+            used = alike.withColumn("used", F.col("tokens") * _rate(prices))
             have = np.array(used.agg(*[F.sum(F.col("used") * parts[d]) for d in n]).first(), float) / total
-    rates = stored(alike.select("hundredths", _rate(steps, size).alias("rate")))
+        if np.abs(have - wanted).max() > close:
+            raise ValueError(f"no rates reach the targets; shares reached: {dict(zip(model.domains, have.tolist()))}")
+    rates = stored(alike.select("hundredths", _rate(prices).alias("rate")))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
     names = F.array(*map(F.lit, model.domains))
     return found.join(rates, "hundredths").select(
