@@ -18,6 +18,7 @@ from quarterlake.llm.mixing import mix_to_targets, train_domains
 from quarterlake.llm.near_duplicates import near_duplicate_groups
 from quarterlake.llm.nearest_neighbours import nearest_neighbours
 from quarterlake.llm.packing import pack_documents
+from quarterlake.llm.quality import judge_quality
 from quarterlake.llm.repeated_passages import remove_repeated_passages
 from quarterlake.llm.top_products import top_products
 from quarterlake.llm.toxicity import score_toxicity, train_toxicity
@@ -90,6 +91,11 @@ def licence_statements(spark: SparkSession, base_dir: str) -> DataFrame:
     return scan_licences(_table(spark, base_dir, "documents"))
 
 
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality counts and verdicts of all documents."""
+    return judge_quality(_table(spark, base_dir, "documents"))
+
+
 #: Shares of all tokens that each language is to have in the mixture.
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.17, "es": 0.13}
 
