@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from quarterlake.functions.columns import guarded_ratio, quarter_end, quarter_start, top_k
 from quarterlake.operators.extract import (json_brand_counts, json_deep_totals, json_first_registered,
                                            json_named_amounts)
+from quarterlake.functions.json_values import strip_text
+from quarterlake.operators.flatten import parse_files, rows_of
 from quarterlake.schemas import NATIONAL, TYPE_COLUMNS
-from quarterlake.sources.deliveries import scan_json_tree
+from quarterlake.sources.deliveries import file_tree, scan_json_tree
+from quarterlake.sources.exports import write_matrix_csv
 
 TXN = "aggregated/transaction"
 INS = "aggregated/insurance"
@@ -144,6 +147,40 @@ def top_states_type_matrix(deliveries: DataFrame, k: int = 12) -> DataFrame:
             .orderBy("rank"))
 
 
+def national_type_amounts(deliveries: DataFrame) -> DataFrame:
+    """(period, type, amount) pairs of the national transaction files.
+
+    They are the rows that the files load into the fact table. Files that give none,
+    since their layout has drifted, are searched for named amounts at any depth.
+    """
+    files = _valid_period(file_tree(deliveries, TXN).where((F.col("state") == NATIONAL) & F.col("valid")))
+    parsed = parse_files(files, [TXN])
+    rows = rows_of(parsed, TXN).select(quarter_start().alias("period"), F.col("transaction_type").alias("type"), "amount")
+    silent = files.join(parsed.where(F.size("rows") == 0).select("path"), "path", "left_semi")
+    named = json_named_amounts(silent, ("amount", "count", "amt")).join(silent.select("path", quarter_start().alias("period")), "path")
+    return rows.unionByName(named.select("period", "type", "amount")) \
+        .select("period", strip_text(F.col("type")).alias("type"), "amount").where(F.col("type").isNotNull())
+
+
+def document_type_series(deliveries: DataFrame, path: str) -> DataFrame:
+    """National amount and share per quarter and transaction type; the amounts are saved as a CSV matrix.
+
+    Types are those found in the files, and every quarter found has a row for each of
+    them, 0 where it lacks the type. The CSV at ``path`` (which must be new) has a
+    line for each quarter and a column for each type.
+    """
+    sums = national_type_amounts(deliveries).groupBy("period", "type").agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount")).persist()
+    types = [r["type"] for r in sums.select("type").distinct().orderBy("type").collect()]
+    cells = [F.coalesce(F.sum(F.when(F.col("type") == t, F.col("amount"))), F.lit(0.0)).alias(f"t{i}") for i, t in enumerate(types)]
+    matrix = sums.groupBy("period").agg(F.sum("amount").alias("total"), *cells)
+    write_matrix_csv(matrix.drop("total"), "period", types, path)
+    sums.unpersist()
+    pairs = F.array(*[F.struct(F.lit(t).alias("type"), F.col(f"t{i}").alias("amount")) for i, t in enumerate(types)]) \
+        .cast("array<struct<type:string,amount:double>>")
+    return (matrix.select("period", "total", F.explode(pairs).alias("cell")).select("period", "total", "cell.*")
+            .select("period", "type", "amount", guarded_ratio(F.col("amount"), F.col("total")).alias("share")).orderBy("period", "type"))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a result as one CSV data set with a header row (replacing ``path``)."""
     df.write.mode("overwrite").option("header", True).csv(path)

@@ -55,6 +55,21 @@ def district_concentration(dtxn: DataFrame, k: int = 10) -> DataFrame:
             .withColumn("top_share", F.try_divide("top_amount", "total_amount")))
 
 
+def expansion_targets(tusers: DataFrame, ttxn: DataFrame) -> DataFrame:
+    """Places among a state's top registered users that its top transactions of the quarter don't list.
+
+    Where a state has no transaction list of that kind for the quarter, nothing is
+    known about spending, so its places give no row. Repeated rows change nothing;
+    rows that name no place are left out.
+    """
+    kind = ["state", "year", "quarter", "entity_type"]
+    places = tusers.where(F.col("entity_name") != "Unknown").groupBy(*kind, "entity_name") \
+        .agg(F.max("registered_users").alias("registered_users"))
+    listed = ttxn.select(*kind, "entity_name").distinct()
+    return places.join(listed, [*kind, "entity_name"], "left_anti").join(listed.select(*kind), kind, "left_semi") \
+        .select(*kind, "entity_name", "registered_users")
+
+
 DISTRICT_TOTALS_SQL = """
 SELECT state, district, sum(amount) AS total_amount, CAST(sum(count) AS BIGINT) AS total_count
 FROM map_transaction GROUP BY state, district
@@ -76,3 +91,13 @@ SELECT entity_name AS pincode, sum(amount) AS total_amount
 FROM top_transaction WHERE entity_type ILIKE '%pincode%'
 GROUP BY entity_name ORDER BY total_amount DESC NULLS FIRST, pincode LIMIT 10
 """
+
+EXPANSION_TARGETS_SQL = """
+SELECT state, year, quarter, entity_type, entity_name, max(registered_users) AS registered_users
+FROM top_user u
+WHERE entity_name <> 'Unknown'
+  AND EXISTS (SELECT 1 FROM top_transaction t WHERE (t.state, t.year, t.quarter, t.entity_type) = (u.state, u.year, u.quarter, u.entity_type))
+  AND NOT EXISTS (SELECT 1 FROM top_transaction t WHERE (t.state, t.year, t.quarter, t.entity_type, t.entity_name)
+                  = (u.state, u.year, u.quarter, u.entity_type, u.entity_name))
+GROUP BY ALL
+"""

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterlake.operators import extract
 from quarterlake.operators.filters import distinct_states as _distinct_states
 from quarterlake.operators.filters import slice_filter as _slice_filter
-from quarterlake.plans import (coverage, documents, geography, growth, insurance, loading, panels, reshape,
-                               transactions, users, views)
+from quarterlake.plans import (anomalies, coverage, documents, forecast, geography, growth, insurance, loading, panels,
+                               repair, reshape, restatements, segments, transactions, users, views)
 from quarterlake.operators.flatten import parse_files, rows_of
+from quarterlake.schemas import FACT_SCHEMAS
 from quarterlake.session import checkpoint_root
 from quarterlake.sources import exports
 from quarterlake.sources.deliveries import file_tree
@@ -110,6 +111,24 @@ def seasonality_matrix(spark, base_dir): return reshape.seasonality_matrix(_t(sp
 def type_share_series(spark, base_dir): return reshape.type_share_series(_t(spark, base_dir).txn)
 
 
+def transaction_anomalies(spark, base_dir): return anomalies.transaction_anomalies(_t(spark, base_dir).map_transaction)
+def state_forecast(spark, base_dir): return forecast.state_forecast(_t(spark, base_dir).txn)
+
+
+def district_segments(spark, base_dir):
+    t = _t(spark, base_dir)
+    return segments.district_segments(t.map_transaction, t.map_user)
+
+
+def expansion_targets(spark, base_dir):
+    t = _t(spark, base_dir)
+    return geography.expansion_targets(t.top_user, t.top_transaction)
+
+
+def repair_fact_tables(spark, base_dir):
+    return repair.repair_fact_tables(spark, base_dir, list(FACT_SCHEMAS), work_dir(spark, base_dir, "repair", fresh=True))
+
+
 def static_report(spark, base_dir):
     t = _t(spark, base_dir)
     return panels.static_report(t.txn, t.aggregated_user, t.ins)
@@ -210,9 +229,14 @@ def national_series_export(spark, base_dir):
                                             work_dir(spark, base_dir, "national_series_export", fresh=True))
 
 
+def document_type_series(spark, base_dir):
+    return documents.document_type_series(_deliveries(spark, base_dir), work_dir(spark, base_dir, "document_type_series", fresh=True))
+
+
 def notebook_exports(spark, base_dir):
     return documents.notebook_exports(spark, _deliveries(spark, base_dir),
                                       work_dir(spark, base_dir, "notebook_exports", fresh=True))
 
 
+def restatement_impact(spark, base_dir): return restatements.restatement_impact(_deliveries(spark, base_dir))
 def state_coverage(spark, base_dir): return coverage.state_coverage(_deliveries(spark, base_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quarterlake import queries as q
-from quarterlake.plans import geography, growth, insurance, reshape, transactions, users
+from quarterlake.plans import anomalies, geography, growth, insurance, reshape, transactions, users
 from quarterlake.sources import deliveries
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -58,6 +58,8 @@ CASES = {
     "mix_share_matrix": (q.mix_share_matrix, reshape.MIX_SHARE_MATRIX_SQL),
     "seasonality_matrix": (q.seasonality_matrix, reshape.SEASONALITY_MATRIX_SQL),
     "type_share_series": (q.type_share_series, reshape.TYPE_SHARE_SERIES_SQL),
+    "transaction_anomalies": (q.transaction_anomalies, anomalies.TRANSACTION_ANOMALIES_SQL),
+    "expansion_targets": (q.expansion_targets, geography.EXPANSION_TARGETS_SQL),
     "latest_file_versions": (q.latest_file_versions, deliveries.LATEST_FILE_VERSIONS_SQL),
 }
 
