@@ -1,6 +1,6 @@
 """Schema-free walk of JSON documents into one row per node.
 
-Each document is expanded level by level into nodes
+Each document is expanded into nodes
 ``(pos, key, kind, v)``: ``pos`` is the array of child positions from the
 root (so ordering by ``pos`` is depth-first document order, a parent before
 its children), ``key`` the object key (NULL for array elements and the
@@ -9,10 +9,10 @@ the value as a VARIANT.
 
 Objects are read with ``from_json(text, 'map<string,string>')`` beside
 ``'map<string,variant>'``: the first keeps document key order and gives the
-nested text to expand next, the second gives exact value types. Every level
-is one ``explode`` over the rows of the previous one, so the whole walk is a
-single narrow pipeline per document (no shuffle, no Python), and work per
-level is linear in the document size.
+nested text to expand next, the second gives exact value types. The recursion
+runs inside each document's row, as often as that document is nested, so one
+deep file costs the others nothing and the plan has the same few steps for all.
+There is no shuffle and no Python.
 """
 
 from __future__ import annotations
@@ -53,8 +53,7 @@ def json_nodes(files: DataFrame, keys: list[str], text_col: str = "content",
 
     ``stop(v, kind)`` may return an SQL predicate; a container for which it
     holds is emitted but not expanded. ``keep_object_text`` keeps the JSON
-    text of object nodes (column ``txt``). The number of levels follows the
-    documents: one aggregation finds the deepest nesting of brackets first.
+    text of object nodes (column ``txt``).
     """
     def opened(v: str, kind: str) -> str:
         cont = f"{kind} IN ('object', 'array')"
@@ -63,10 +62,9 @@ def json_nodes(files: DataFrame, keys: list[str], text_col: str = "content",
     root_kind = "'object'"
     # The root value is only needed when a stop rule looks at it.
     root_v = f"try_parse_json({text_col})" if stop else "CAST(NULL AS variant)"
-    root = F.expr(f"CAST(named_struct('pos', CAST(array() AS array<int>), 'key', CAST(NULL AS string), "
-                  f"'txt', {text_col}, 'v', {root_v}, 'kind', {root_kind}, "
-                  f"'pending', {opened(root_v, root_kind)}) AS {NODE})")
-    df = files.select(*keys, root.alias("n"))
+    root = (f"CAST(named_struct('pos', CAST(array() AS array<int>), 'key', CAST(NULL AS string), "
+            f"'txt', {text_col}, 'v', {root_v}, 'kind', {root_kind}, "
+            f"'pending', {opened(root_v, root_kind)}) AS {NODE})")
 
     def children(pairs: str, key: str) -> str:
         typed = (f"transform({pairs}, (c, i) -> named_struct('pos', concat(n.pos, array(i)), "
@@ -87,12 +85,12 @@ def json_nodes(files: DataFrame, keys: list[str], text_col: str = "content",
     # its value is dropped instead of being copied through every later level.
     closed = (f"named_struct('pos', n.pos, 'key', n.key, 'txt', {keep_txt}, 'v', CAST(NULL AS variant), "
               f"'kind', n.kind, 'pending', false)")
-    step = F.expr(
-        f"CASE WHEN n.pending THEN concat(array(CAST({closed} AS {NODE})), "
-        f"CAST(CASE WHEN n.kind = 'object' THEN {obj_children} ELSE {arr_children} END AS array<{NODE}>)) "
-        f"ELSE array(n) END")
-    for _ in range(files.agg(F.max(nesting(F.col(text_col)))).first()[0] or 0):
-        df = df.select(*keys, F.explode(step).alias("n"))
+    step = (f"CASE WHEN n.pending THEN concat(array(CAST({closed} AS {NODE})), "
+            f"CAST(CASE WHEN n.kind = 'object' THEN {obj_children} ELSE {arr_children} END AS array<{NODE}>)) "
+            f"ELSE array(n) END")
+    nodes = F.expr(f"aggregate(sequence(1, levels), array({root}), (nodes, level) -> "
+                   f"CASE WHEN exists(nodes, n -> n.pending) THEN flatten(transform(nodes, n -> {step})) ELSE nodes END)")
+    df = files.withColumn("levels", nesting(F.col(text_col))).select(*keys, F.explode(nodes).alias("n"))
     cols = [*keys, "n.pos", "n.key", "n.kind", "n.v"] + (["n.txt"] if keep_object_text else [])
     return df.select(*cols)
 

@@ -249,3 +249,13 @@ def test_state_coverage(spark, folder):
         expected.append((ds, y, qtr, len(items), len(states), len(known[ds]) - len(states),
                          any(s == "All" for _, s in items), sum(1 for p, _ in items if len(versions[p]) > 1), late))
     assert_same_rows(state_coverage(_log(spark, folder)).collect(), expected, "coverage")
+
+
+def test_deep_files_and_brackets_in_names(spark):
+    """Nesting adds no steps to the plan; brackets in names, however many, are text."""
+    deep = '{"a":' * 60 + '{"amount":2}' + "}" * 60
+    docs = [("flat", '{"d":{"amount":1}}'), ("deep", deep), ("name", '{"d":{"%s":{"amount":3}}}' % ("[{" * 1000)), ("escapes", r'{"d":{"\\\"[":[{"amount":4}]}}')]
+    files = spark.createDataFrame(docs, "path string, content string")
+    steps = {len(json_deep_totals(files.where(F.col("path") == p))._jdf.queryExecution().optimizedPlan().toString().split("\n")) for p, _ in docs}
+    assert len(steps) == 1
+    assert {r.path: r.amount for r in json_deep_totals(files).collect()} == {"flat": 1.0, "deep": 2.0, "name": 3.0, "escapes": 4.0}
