@@ -28,8 +28,8 @@ REMEMBERED = 500_000
 SCHEMA = ("doc_id long, start long, length long, token_ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
-#: Characters at which Python splits words and the tokenizer does not, and the start of a special token.
-_WHOLE = re.compile("[\x1c-\x1f]|<\\|")
+#: Characters at which Python splits words and the tokenizer does not, the mark of a word's end, and the start of a special token.
+_WHOLE = re.compile("[\0\x1c-\x1f]|<\\|")
 #: Below this character nothing is recomposed by Unicode normalisation.
 _LATIN_END = "\u0250"
 
@@ -51,53 +51,58 @@ class _Memory(dict):
         return [k for k in keys if k not in self and k not in self._old]
 
 
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a vocabulary: itself if it prints, else the next one from U+0100 on."""
+    prints = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
+    rest = [b for b in range(256) if b not in prints]
+    return {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(rest)}
+
+
 class WordTokenizer:
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
-    Made for tokenizers that compose characters, lower-case, drop white space
-    and split the rest by a pattern: a text's ids are then those of its words
-    in a row. Each distinct word, and each distinct part that the pattern cuts
-    from words, is encoded once and remembered for as long as it is in use.
+    Made for tokenizers that compose characters, lower-case, drop white space,
+    split the rest by a pattern and merge pairs of bytes in the order of their ids,
+    a part's last byte being marked. A text's ids are then those of its words in a
+    row. Words that are not remembered are encoded all at once, in one text where a
+    null character marks the end of each part.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        import tiktoken
+        from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._parts_only = Tokenizer.from_file(path)
-        self._parts_only.normalizer = normalizers.Sequence([])
-        self._parts_only.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         steps = json.loads(self._tokenizer.to_str())
-        kinds = [n["type"] for n in steps["normalizer"]["normalizers"]]
-        if kinds != ["NFC", "Replace", "Lowercase"]:
-            raise ValueError(f"{path}: expected a tokenizer that composes, collapses white space and lower-cases")
-        self._split = regex.compile(steps["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self._words, self._parts = _Memory(), _Memory()
+        kinds, mark = [n["type"] for n in steps["normalizer"]["normalizers"]], steps["model"]["end_of_word_suffix"]
+        vocabulary = steps["model"]["vocab"]
+        merged = [vocabulary["".join(pair)] for pair in steps["model"]["merges"]]
+        if kinds != ["NFC", "Replace", "Lowercase"] or not mark or merged != list(range(512, 512 + len(merged))):
+            raise ValueError(f"{path}: expected a tokenizer that composes, collapses white space, lower-cases and marks word ends")
+        letters = _byte_letters()
+        ranks = {bytes(map(letters.__getitem__, t.removesuffix(mark))) + b"\0" * t.endswith(mark): i for t, i in vocabulary.items() if i < 512 + len(merged)}
+        self._merge = tiktoken.Encoding("words", pat_str="[^\0]+\0", mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
+        self._between = ranks[b" \0"]
+        self._split = regex.compile(steps["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "| ").findall
+        self._words = _Memory()
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _learn_parts(self, parts: list[str], together: int = 64) -> None:
-        """Encode parts of words, many to a call; a part's ids are those with its number."""
-        for at in range(0, len(parts), together):
-            some = parts[at:at + together]
-            found = self._parts_only.encode(" ".join(some), add_special_tokens=False)
-            ids, of = np.array(found.ids, "<u4").tobytes(), np.array(found.word_ids)
-            ends = (np.searchsorted(of, np.arange(len(some)), "right") * WIDTH).tolist()
-            self._parts.update(zip(some, map(ids.__getitem__, map(slice, [0, *ends], ends))))
-
     def _learn(self, words: list[str]) -> None:
-        latin = [w for w in words if w.isascii() or max(w) < _LATIN_END]
-        split = [self._split(w.lower()) for w in latin]
-        self._learn_parts(self._parts.missing({p for parts in split for p in parts}))
-        known = self._parts
-        self._words.update(zip(latin, [b"".join([known[p] for p in parts]) for parts in split]))
-        if len(latin) < len(words):
-            rest = list(set(words).difference(latin))
+        joined = " ".join(words)
+        if not joined.isascii() and max(joined) >= _LATIN_END:
+            rest = [w for w in words if not w.isascii() and max(w) >= _LATIN_END]
             self._words.update(zip(rest, self._plain(rest)))
+            words = list(set(words).difference(rest))
+            joined = " ".join(words)
+        if words:
+            found = self._merge("\0".join([*self._split(joined.lower()), " ", ""])).astype("<u4")
+            ends = (np.flatnonzero(found == self._between) * WIDTH).tolist()
+            starts = [0, *[end + WIDTH for end in ends]]
+            self._words.update(zip(words, map(found.tobytes().__getitem__, map(slice, starts, ends))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; call it with some hundred texts at a time."""
