@@ -259,3 +259,24 @@ def test_deep_files_and_brackets_in_names(spark):
     steps = {len(json_deep_totals(files.where(F.col("path") == p))._jdf.queryExecution().optimizedPlan().toString().split("\n")) for p, _ in docs}
     assert len(steps) == 1
     assert {r.path: r.amount for r in json_deep_totals(files).collect()} == {"flat": 1.0, "deep": 2.0, "name": 3.0, "escapes": 4.0}
+
+
+def test_text_that_spells_json(spark):
+    """A list or object given as text fails its file; a name may read like one."""
+    import datetime as dt
+    items = '{"name":"%s","paymentInstruments":%s}'
+    contents = {1: items % ("[a]", '[{"count":1,"amount":2}]'), 2: items % ("x", '"[{\\"count\\":1}]"'), 3: '" {\\"name\\":\\"x\\"}"',
+                4: items % (r"say \"[b]\\", '[{"count":"3"}]')}
+    base = "data/aggregated/transaction/country/india/2020/"
+    rows = [(f"{base}{q}.json", dt.datetime(2021, 1, 1), '{"data":{"transactionData":[%s]}}' % c) for q, c in contents.items()]
+    hover = '{"data":{"hoverData":{"{d}":{"registeredUsers":1},"e":%s}}}'
+    rows += [(f"data/map/user/hover/country/india/2020/{q}.json", dt.datetime(2021, 1, 1), hover % c) for q, c in ((1, "{}"), (2, '"{}"'))]
+    rows += [(f"{base}9.json", dt.datetime(2021, 1, 1), '{"data":"{\\"transactionData\\":[]}"}')]
+    log = spark.createDataFrame(rows, DELIVERY_SCHEMA)
+    parsed = parse_files(file_tree(log))
+    status = {(r.dataset, r.quarter): r.status for r in parsed.collect()}
+    txn, users = "aggregated/transaction", "map/user/hover"
+    assert status == {(txn, 1): "loaded", (txn, 2): "failed", (txn, 3): "failed", (txn, 4): "loaded", (txn, 9): "failed",
+                      (users, 1): "loaded", (users, 2): "failed"}
+    assert {tuple(r)[3:] for r in rows_of(parsed, txn).collect()} == {(1, "[a]", 1, 2.0), (4, 'say "[b]\\', 3, 0.0)}
+    assert {r.district for r in rows_of(parsed, users).collect()} == {"{d}", "e"}
