@@ -134,19 +134,34 @@ def state_type_avg_value(txn: DataFrame, flt: Slice | None = None) -> DataFrame:
     return out.withColumn("avg_value", guarded_ratio(F.col("total_amount"), F.col("total_count")))
 
 
-def type_value_distribution(txn: DataFrame, flt: Slice | None = None) -> DataFrame:
+def type_value_distribution(txn: DataFrame, flt: Slice | None = None, accuracy: int = 1000) -> DataFrame:
     """Exact min, quartiles and max of state-level average values per type.
 
-    The groups hold one value per state, so the exact percentile's per-group
-    buffer is bounded by the number of states, not by the fact rows.
+    A sketch of fixed size first gives bounds between which each quartile must lie,
+    a few thousandths of the states apart. Values below are only counted; those
+    between are counted value by value, and the one at the wanted rank is the
+    quartile. So no task holds or sorts all values of a type.
     """
-    vals = state_type_avg_value(txn, flt)
-    v = F.col("avg_value")
-    q = F.percentile(v, [0.25, 0.5, 0.75])
-    return (vals.groupBy("transaction_type")
-            .agg(F.count(v).alias("states"), F.min(v).alias("min"), q.alias("_q"), F.max(v).alias("max"))
-            .select("transaction_type", "states", "min", F.col("_q")[0].alias("q1"),
-                    F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max"))
+    vals = state_type_avg_value(txn, flt).select(F.col("transaction_type").alias("type"), F.col("avg_value").alias("v"))
+    parts, slack = (0.25, 0.5, 0.75), 2 / accuracy
+    bounds = F.percentile_approx("v", [x for p in parts for x in (p - slack, p + slack)], accuracy)
+    types = vals.groupBy("type").agg(F.count("v").alias("states"), F.min("v").alias("min"), bounds.alias("b"), F.max("v").alias("max"))
+    few = F.col("states") <= 2 * accuracy  # then the bounds may miss by a place, and all values fit a task
+    # The two values on either side of a quartile, which lies (n - 1) * p places above the smallest.
+    wanted = types.where("states > 0").select("type", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("part"), ((F.col("states") - 1) * p).alias("place"),
+                 F.when(few, F.col("min")).otherwise(F.col("b")[2 * i]).alias("low"), F.when(few, F.col("max")).otherwise(F.col("b")[2 * i + 1]).alias("high"))
+        for i, p in enumerate(parts)])).alias("w")).select(F.col("type").alias("of"), "w.*")
+    near = vals.join(wanted, F.col("type").eqNullSafe(F.col("of")) & (F.col("v") <= F.col("high"))) \
+        .groupBy("of", "part", "place", F.when(F.col("v") >= F.col("low"), F.col("v")).alias("v")).agg(F.count("*").alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("of", "part").orderBy(F.asc_nulls_first("v")))  # all below come first, as one row
+    at = lambda rank: F.max(F.when((F.col("upto") > rank) & (F.col("upto") - F.col("n") <= rank), F.col("v")))
+    share = F.col("place") - F.floor("place")
+    found = near.withColumn("upto", upto).groupBy("of", "part", "place").agg(at(F.floor("place")).alias("a"), at(F.ceil("place")).alias("b")) \
+        .withColumn("q", F.col("a") * (1 - share) + F.col("b") * share)
+    quartiles = found.groupBy("of").agg(*[F.max(F.when(F.col("part") == i, F.col("q"))).alias(f"q{i + 1}") for i in range(3)])
+    return types.join(quartiles, F.col("type").eqNullSafe(F.col("of")), "left").select(
+        F.col("type").alias("transaction_type"), "states", "min", "q1", F.col("q2").alias("median"), "q3", "max")
 
 
 def approx_type_value_distribution(txn: DataFrame, flt: Slice | None = None,

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from quarterlake import queries as q
 from quarterlake.operators.filters import Slice
 from quarterlake.plans import transactions, views
@@ -37,6 +39,14 @@ def test_jdbc_round_trip(spark):
     assert_same_rows(back.collect(), df.collect(), "jdbc")
 
 
+def test_jdbc_reads_are_even(spark):
+    """Rows of year 0 don't push all others into one task."""
+    df = Tables(spark, f"{data_root()}/sf0.01").txn
+    back = exports.jdbc_round_trip(df, "even_parts")
+    parts = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == df.count() and len(parts) >= 5 and max(parts) < 0.3 * sum(parts)
+
+
 def test_views_and_parameterised_sql(spark):
     t = Tables(spark, f"{data_root()}/sf0.01")
     tables = {"aggregated_transaction": t.txn, "aggregated_insurance": t.ins,

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import numpy as np
 import pytest
 
 from quarterlake.operators.filters import Slice
@@ -142,3 +144,17 @@ def test_district_concentration(spark):
     table = spark.createDataFrame([("India", s, 2020, 1, d, 1, v) for s, d, v in rows], FACT_SCHEMAS["map_transaction"])
     got = {r.state: tuple(r)[3:] for r in geography.district_concentration(table, k=2).collect()}
     assert got == {"a": (4, 10.0, 9.0, 0.9), "b": (1, None, None, None)}
+
+
+def test_exact_quartiles(spark):
+    """Many states, ties and a type without any value; the approximate form stays close."""
+    rng = random.Random(4)
+    values = {t: [round(rng.lognormvariate(3, 1), d) for _ in range(n)] for t, n, d in (("x", 3000, 3), ("y", 2501, 0), (None, 2, 2))}
+    rows = [(f"s{i}", 2020, 1, t, 1, v) for t, vs in values.items() for i, v in enumerate(vs)] + [("a", 2020, 1, "none", 1, None)]
+    table = txn(spark, rows)
+    got = {r.transaction_type: tuple(r)[1:] for r in transactions.type_value_distribution(table).collect()}
+    assert got.pop("none") == (0, None, None, None, None, None)
+    for t, vs in values.items():
+        assert got[t] == pytest.approx((len(vs), min(vs), *np.quantile(vs, [.25, .5, .75]), max(vs)))
+    for r in transactions.approx_type_value_distribution(table).where("states > 2000").collect():
+        assert tuple(r)[1:] == pytest.approx(got[r.transaction_type], rel=0.01)
