@@ -155,7 +155,8 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
                   .select("query_id", F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score")))
     wanted = best.groupBy("query_id").agg(F.collect_set("positive_score").alias("positive_scores"))
     every = [side.withColumn("cell", F.lit(0)) for side in (rows, anchors.join(wanted, "query_id"))]
-    found = meet(*every, sizes(*every), _negatives(negatives, low, high), "long, positive_score long")
+    # All are in one cell here, so the sizes are a single row.
+    found = meet(*every, F.broadcast(sizes(*every)), _negatives(negatives, low, high), "long, positive_score long")
     order = Window.partitionBy("query_id", "positive_score").orderBy(F.desc("score"), "vec_id")
     found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= negatives)
     return found.join(best, ["query_id", "positive_score"]).select(
