@@ -1,17 +1,16 @@
 """Main text of web pages from the distribution of text over their lines.
 
-Markup is stripped and every block element becomes a line. Lines of menus,
-adverts, forms and the like count as empty, as do those outside the article
-where a page marks one. Text lengths are summed over a sliding window of lines;
-the main text runs from the line where the sums surge to the one where they dive
-to nothing. Of several such stretches the longest is kept, with all others
-that lie in a marked article.
+Markup is stripped and every block element becomes a line; menus, adverts, forms
+and the like leave none. Where a page marks its article, the lines inside are the
+main text. Elsewhere the lengths of prose lines are summed over a sliding window of
+lines: the main text starts where the sums surge and ends where they dive.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import numpy as np
@@ -20,11 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 5
+SURGE = 80  # characters of prose that a window has in the main text
+LONG = 80  # characters from which a line without a full stop is prose
 
 #: Elements that start and end a line.
 BLOCKS = frozenset("address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer "
                    "form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot "
                    "thead tr ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that separate words but not lines.
 GAPS = frozenset("br td th img".split())
 #: Elements without an end tag.
@@ -39,10 +41,33 @@ FURNITURE = re.compile(
     r"share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
-#: Comments, scripts and styles with their content, declarations, and tags with quoted attributes.
+#: Lines of rights and owners, which end many pages.
+_OWNERS = re.compile(r"©|\(c\)\s|\bcopyright\b|all rights reserved", re.I)
+#: The end of a sentence, with closing quotes and brackets after it.
+_SENTENCE = re.compile(r"""[.!?:;…。！？।]["'”’»)\]]*$""")
+#: The rest of a tag: an open quote ends at the next ">", an open tag with the page. Nothing is read twice.
+_REST = r"""((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|["'][^>]*+(?:>|\Z)|\Z)"""
+#: Comments, scripts and styles with their content, declarations, and tags.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.I | re.S)
+    rf"""<!--.*?(?:-->|\Z)|<(script|style)\b{_REST}.*?(?:</\1\s*>|\Z)|<[!?][^>]*+(?:>|\Z)"""
+    rf"""|<(/?)([a-z][a-z0-9:-]*+){_REST}""", re.I | re.S)
+
+
+@dataclass(frozen=True)
+class Line:
+    """A line of a page: whether it lies in a marked article or heading, and its characters outside links."""
+
+    text: str
+    marked: bool = False
+    heading: bool = False
+    plain: int = 0
+
+    @property
+    def prose(self) -> int:
+        """Characters outside links if the line reads like a sentence or is long, else 0."""
+        if self.heading or 2 * self.plain < len(self.text) or _OWNERS.search(self.text) and len(self.text) < 2 * LONG:
+            return 0
+        return self.plain if self.plain >= LONG or _SENTENCE.search(self.text) else 0
 
 
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
@@ -54,25 +79,29 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
                 or any(FURNITURE.search(" ".join(m)) for m in _NAMES.findall(attributes)))
 
 
-def page_lines(html: str) -> list[tuple[str, bool]]:
-    """The lines of a page with whether each lies in a marked article; '' stands for a stretch of furniture."""
-    lines: list[tuple[str, bool]] = []
+def page_lines(html: str) -> list[Line]:
+    """The lines of a page without those of its furniture."""
+    lines: list[Line] = []
     parts: list[str] = []
     skipped, depth, article, at = "", 0, 0, 0
+    heading, link, linked = False, False, 0
 
     def end_line() -> None:
+        nonlocal linked
         if parts:
             if text := " ".join(unescape("".join(parts)).split()):
-                lines.append((text, article > 0))
+                lines.append(Line(text, article > 0, heading, max(0, len(text) - linked)))
             parts.clear()
+        linked = 0
 
     for m in _MARKUP.finditer(html):
         if not skipped and m.start() > at:
             parts.append(html[at:m.start()])
+            linked += len(parts[-1]) if link else 0
         at = m.end()
-        if m[3] is None:
+        if m[4] is None:
             continue
-        name, closing = m[3].lower(), bool(m[2])
+        name, closing = m[4].lower(), bool(m[3])
         if skipped:
             if name == skipped:
                 depth += -1 if closing else 1
@@ -87,10 +116,12 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
             parts.append(" ")
         if name in BLOCKS:
             end_line()
-        if not closing and name not in VOID and _is_furniture(name, m[4], article > 0):
+            heading = name in HEADINGS and not closing
+        if not closing and name not in VOID and _is_furniture(name, m[5], article > 0):
             end_line()
             skipped, depth = name, 1
-            lines.append(("", article > 0))
+        elif name == "a":
+            link = not closing
         elif name in ("article", "main"):
             article = max(0, article - 1) if closing else article + 1
     if not skipped:
@@ -99,19 +130,40 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
     return lines
 
 
+def _between_surge_and_dive(lines: list[Line]) -> list[Line]:
+    """The lines from each surge of prose to the dive after it, with the headings just before."""
+    prose = np.array([line.prose for line in lines])
+    if not prose.any():
+        return []
+    sums = np.convolve(prose, np.ones(WINDOW, int))[WINDOW // 2:][:len(prose)]
+    dense = sums >= min(SURGE, sums.max())
+    kept = np.zeros(len(lines), bool)
+    edges = np.flatnonzero(np.diff(dense.astype(int), prepend=0, append=0))
+    for start, end in zip(edges[::2], edges[1::2]):
+        inside = start + np.flatnonzero(prose[start:end])
+        if not len(inside):
+            continue
+        surge, dive = int(inside[0]), int(inside[-1])
+        while surge and prose[surge - 1]:
+            surge -= 1
+        while dive + 1 < len(lines) and prose[dive + 1]:
+            dive += 1
+        near = [k for k in range(max(0, surge - WINDOW), surge) if lines[k].heading]
+        if near:
+            surge = near[-1]
+            while surge and lines[surge - 1].heading:
+                surge -= 1
+        kept[surge:dive + 1] = True
+    # Short lines between two such stretches, as of lists and tables, belong to the text unless they are links.
+    first, last = np.flatnonzero(kept)[[0, -1]]
+    return [line for k, line in enumerate(lines[first:last + 1], first) if kept[k] or 2 * line.plain >= len(line.text)]
+
+
 def main_text(html: str) -> str:
     """The main text of one page, one line for each block; '' if there is none."""
     lines = page_lines(html)
-    marked = any(inside and text for text, inside in lines)
-    lengths = np.array([len(text) if inside or not marked else 0 for text, inside in lines])
-    if not lengths.any():
-        return ""
-    sums = np.convolve(lengths, np.ones(WINDOW, int), "same") if len(lengths) >= WINDOW else \
-        np.full(len(lengths), lengths.sum())
-    edges = np.flatnonzero(np.diff((sums > 0).astype(int), prepend=0, append=0))
-    stretches = [(int(lengths[a:b].sum()), a, b) for a, b in zip(edges[::2], edges[1::2])]
-    kept = stretches if marked else [max(stretches, key=lambda s: (s[0], -s[1]))]
-    return "\n".join(lines[k][0] for _, a, b in kept for k in range(a, b) if lengths[k])
+    marked = [line for line in lines if line.marked]
+    return "\n".join(line.text for line in marked or _between_surge_and_dive(lines))
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +177,7 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Return ``page_id``, ``url``, ``text`` and ``n_chars`` for every row of ``pages(page_id, url, html)``.
 
-    A null or empty page, or one without an article, has an empty text. Rows
+    A null or empty page, or one without an article or any sentence, has an empty text. Rows
     are treated one by one: repeated rows and nulls in other columns come back
     as they are, further columns are ignored, an empty table gives no rows.
     """
