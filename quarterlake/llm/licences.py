@@ -3,7 +3,7 @@
 A logistic regression over hashed words and word pairs tells the licence
 families and everything else apart. It is trained on the statements below in many
 wordings and on the texts of licences, against other paragraphs that speak of rights
-and against paragraphs of the corpus. Its probability must pass a limit calibrated on
+and against all paragraphs of the corpus that it has to judge and that state no licence. Its probability must pass a limit calibrated on
 those, and the paragraph must share most words with a statement or text of the
 predicted family.
 """
@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterlake.llm.storage import stored
+
 OTHER = "unknown"
 #: Names by which the families are called in licence statements.
 NAMES = {
@@ -88,6 +90,7 @@ OTHER_TEXTS = ["His driving licence was taken away.", "All rights reserved.", "C
 #: Paragraphs with one of these, in lower case, are reported even where they state no known licence.
 MARKS = ["licen", "spdx", "gpl", "cc by", "cc-by", "cc0", "creative commons", "public domain", "under the terms"]
 FEATURES = 1 << 14
+STEPS = 1_000_000  # of a probability, in which they are counted to find the limit
 #: Line breaks inside a paragraph, with comment signs after them: the next line starts with a small letter, bracket or
 #: quote, or the line before is long and ends no sentence.
 WRAPS = (r"""[ \t\r]*\n[ \t]*(?:[*#/;%-]+[ \t]+)?(?=[\p{Ll}("])"""
@@ -138,7 +141,7 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split(F.regexp_replace("text", WRAPS, " "), "\n")).alias("paragraph", "text"))
 
 
-def scan_licences(docs: DataFrame, sample: int = 500, false_alarms: float = 0.005, shared: float = 0.7) -> DataFrame:
+def scan_licences(docs: DataFrame, corpus_weight: float = 500, false_alarms: float = 0.005, shared: float = 0.7) -> DataFrame:
     """Every paragraph of ``docs(doc_id, text)`` that speaks of a licence, with its family or ``unknown``.
 
     Returns ``doc_id``, ``paragraph`` (from 0), ``text``, ``family``, ``probability`` and ``template_share``, the
@@ -146,17 +149,30 @@ def scan_licences(docs: DataFrame, sample: int = 500, false_alarms: float = 0.00
     wrapped inside a sentence joined. Families other than the classifier's prediction are not considered.
 
     The classifier judges every paragraph that can share enough words with a statement; no other could be confirmed.
-    At most ``sample`` corpus paragraphs are used in training, as examples of ``unknown``; the probability limit is
-    the one that ``false_alarms`` of all such examples pass. Null and empty texts and empty tables have no paragraphs.
+    Those of them that speak of no licence and share too few words with every statement are examples of ``unknown``
+    in training. All are used; together they count as ``corpus_weight`` examples at most. The probability limit is
+    the one that ``false_alarms`` of all examples of ``unknown`` pass. Null and empty texts and empty tables have no
+    paragraphs.
     Rows are treated one by one, so repeated rows are found as often, and other columns are ignored.
     """
-    spark = docs.sparkSession
-    plain = docs.select("text").where(F.col("text").isNotNull() & ~_speaks_of_licences(F.col("text"))).limit(sample) \
-        .select(F.substring_index("text", "\n", 1).alias("text"), F.lit(OTHER).alias("family"))
+    parts = [*words_needed(shared), *MARKS]
+    parts = sorted({part for part in parts if not any(other != part and other in part for other in parts)})
+    able = stored(_paragraphs(docs.where(_has_any(F.col("text"), parts))).where(_has_any(F.col("text"), parts)))
+
+    templates = {family: F.array(*[words_of(F.lit(text)) for text in names + TEXTS.get(family, [])])
+                 for family, names in NAMES.items()}
+
+    def share(known: Column) -> Column:
+        return F.array_max(F.transform(known, lambda t: F.size(F.array_intersect(t, "words")) / F.size(F.array_distinct(t))))
+
+    plain = able.where(~_speaks_of_licences(F.col("text"))).withColumn("words", words_of(F.col("text"))) \
+        .where(share(F.concat(*templates.values())) < shared).select("text", F.lit(OTHER).alias("family"))
+    weight = min(1.0, corpus_weight / max(1, plain.count()))
     families = [OTHER, *NAMES]
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
-    known = _features(_statements(spark).union(plain)).withColumn("label", label).cache()
-    model = LogisticRegression(regParam=0.002, elasticNetParam=0.2, maxIter=60, family="multinomial").fit(known)
+    examples = _statements(docs.sparkSession).withColumn("weight", F.lit(1.0)).union(plain.withColumn("weight", F.lit(weight)))
+    known = _features(examples).withColumn("label", label).cache()
+    model = LogisticRegression(regParam=0.002, elasticNetParam=0.2, maxIter=60, family="multinomial", weightCol="weight").fit(known)
 
     def predicted(rows: DataFrame) -> DataFrame:
         each = vector_to_array("probability")
@@ -164,19 +180,16 @@ def scan_licences(docs: DataFrame, sample: int = 500, false_alarms: float = 0.00
         return model.transform(_features(rows)).withColumn("chance", best) \
             .withColumn("guess", F.element_at(F.array(*map(F.lit, families)), F.array_position(each, best).cast("int")))
 
+    # Probabilities are counted in steps, so that no task holds them all.
     limit = predicted(known.where(F.col("family") == OTHER).select("text")) \
-        .agg(F.percentile("chance", 1 - false_alarms)).first()[0]
+        .groupBy((F.ceil(F.col("chance") * STEPS) / STEPS).alias("chance")).count() \
+        .agg(F.percentile("chance", 1 - false_alarms, F.col("count"))).first()[0]
     known.unpersist()
-    templates = F.create_map(*[x for family, names in NAMES.items() for x in (
-        F.lit(family), F.array(*[words_of(F.lit(text)) for text in names + TEXTS.get(family, [])]))])
-    share = F.array_max(F.transform(F.element_at(templates, F.col("guess")),
-                                    lambda t: F.size(F.array_intersect(t, "words")) / F.size(F.array_distinct(t))))
     likely = F.col("chance") > F.lit(limit)
-    parts = [*words_needed(shared), *MARKS]
-    parts = sorted({part for part in parts if not any(other != part and other in part for other in parts)})
-    able = _paragraphs(docs.where(_has_any(F.col("text"), parts))).where(_has_any(F.col("text"), parts))
+    of_guess = F.element_at(F.create_map(*[x for family, known in templates.items() for x in (F.lit(family), known)]), F.col("guess"))
     return predicted(able).where(likely | _speaks_of_licences(F.col("text"))) \
-        .withColumn("template_share", share).where((F.col("template_share") >= shared) | _speaks_of_licences(F.col("text"))) \
+        .withColumn("template_share", share(of_guess)) \
+        .where((F.col("template_share") >= shared) | _speaks_of_licences(F.col("text"))) \
         .select("doc_id", "paragraph", "text",
                 F.when(likely & (F.col("template_share") >= shared), F.col("guess")).otherwise(OTHER).alias("family"),
                 F.col("chance").alias("probability"), "template_share")

@@ -254,6 +254,22 @@ def test_licence_texts_wrapped_at_any_width(spark, sf001):
     assert scan_licences(others.limit(0)).count() == 0
 
 
+def test_every_judged_paragraph_is_an_example(spark, monkeypatch):
+    """Made-up texts: whatever comes before them, all that could pass for a statement and are none are learned from."""
+    from quarterlake.llm import licences
+    seen, features = [], licences._features
+
+    def counted(rows):
+        if "family" in rows.columns:
+            seen.append(rows.where("text like '%public library number%'").count())
+        return features(rows)
+
+    monkeypatch.setattr(licences, "_features", counted)
+    docs = spark.range(1500).selectExpr("id as doc_id", "if(id < 800, 'plain text', concat('Title\\nA public library number ', id)) as text")
+    assert scan_licences(docs).count() == 0
+    assert seen == [700]
+
+
 def test_words_needed():
     """Whichever words a paragraph lacks, it has a needed one as long as it shares enough."""
     needed = set(words_needed(0.7))
