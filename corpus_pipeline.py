@@ -22,7 +22,7 @@ from quarterlake.llm.storage import stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 LEAST_COSINE = 0.04  # where no labelled text is as long; unrelated random vectors lie within 0.03
-CALIBRATION = 5000  # labelled texts, about, from which limits are learned
+STEPS = 10_000  # of a score, in which scores are counted to find limits
 
 
 def _length_class(text: Column) -> Column:
@@ -37,18 +37,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A text stays if its label is confirmed, or if it is closer to a language than the farthest hundredth of
     labelled texts of its length.
     """
-    profiles = language_profiles(docs)
-    labelled = docs.where("lang is not null and text is not null")
-    share = min(1.0, CALIBRATION / max(1, labelled.select("lang").count()))
-    found = identify_language(labelled.where(F.rand(18) <= share), profiles, keep=("lang", "text")) \
-        .where("lang = lang_pred").groupBy(_length_class(F.col("text")).alias("size")) \
-        .agg(F.percentile("score", 0.01).alias("least")).collect()  # seven rows at most
-    limits = {row["size"]: row["least"] for row in found}
-    least = F.element_at(F.array(*[F.lit(limits.get(k, LEAST_COSINE)) for k in range(2, 9)]),
-                         _length_class(F.col("text")) - 1)
-    found = identify_language(docs, profiles, keep=tuple(COLUMNS))
+    profiles = language_profiles(docs, sample=None)
+    found = stored(identify_language(docs, profiles, keep=tuple(COLUMNS)).where("lang_pred != 'und'")
+                   .withColumn("size", _length_class(F.col("text"))))
     confirmed = F.coalesce(F.col("lang") == F.col("lang_pred"), F.lit(False))
-    return found.where((F.col("lang_pred") != "und") & (confirmed | (F.col("score") >= least))).select(COLUMNS)
+    counts = found.where(confirmed).groupBy("size", F.floor(F.col("score") * STEPS).alias("step")).count()
+    limits = {row["size"]: row["least"] / STEPS for row in counts.groupBy("size").agg(
+        F.percentile("step", 0.01, F.col("count")).alias("least")).collect()}  # seven rows at most
+    least = F.element_at(F.array(*[F.lit(limits.get(k, LEAST_COSINE)) for k in range(2, 9)]), F.col("size") - 1)
+    return found.where(confirmed | (F.col("score") >= least)).select(COLUMNS)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

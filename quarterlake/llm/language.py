@@ -83,14 +83,14 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(vector, pa.float64())], names=["lang", "at", "x"])
 
 
-def language_profiles(labelled: DataFrame, sample: int = 20_000) -> dict[str, np.ndarray]:
+def language_profiles(labelled: DataFrame, sample: int | None = 20_000) -> dict[str, np.ndarray]:
     """A vector at length one for each language of ``labelled(lang, text)``.
 
-    Learns from about ``sample`` rows drawn at random, from all if there are fewer.
+    Learns from about ``sample`` rows drawn at random, from all if there are fewer or ``sample`` is None.
     """
-    rows = labelled.where("lang is not null and text is not null").select("lang", "text")
-    share = min(1.0, sample / max(1, rows.select("lang").count()))
-    chosen = rows.where(F.rand(17) <= share)
+    chosen = labelled.where("lang is not null and text is not null").select("lang", "text")
+    if sample is not None:
+        chosen = chosen.where(F.rand(17) <= min(1.0, sample / max(1, chosen.select("lang").count())))
     found: dict[str, np.ndarray] = {}
     for row in chosen.mapInArrow(_sums, "lang string, at int, x double").groupBy("lang", "at") \
             .agg(F.sum("x").alias("x")).collect():  # SIZE rows for each language

@@ -167,6 +167,15 @@ def test_unlabelled_languages_go(spark, sf001):
     assert len(kept) > 0.99 * docs.where("text rlike '[a-z]'").count()
 
 
+def test_languages_of_one_text_each_are_learned(spark):
+    """Made-up languages with letters of their own, one text each, among many texts of another language."""
+    rare = [(i, "".join(chr(0x4E00 + 100 * i + k) for k in range(30)), f"x{i}", "s", 30) for i in range(20)]
+    docs = spark.range(100, 40_100).selectExpr("id", "'the cat sat'", "'en'", "'s'", "11L") \
+        .union(spark.createDataFrame(rare, "doc_id long, text string, lang string, source string, n_chars long")) \
+        .toDF(*corpus_pipeline.COLUMNS)
+    assert corpus_pipeline.known_language(spark, docs, "").where("doc_id < 100").count() == len(rare)
+
+
 def vectors(spark, rows):
     return spark.createDataFrame(rows, "vec_id long, embedding array<float>, rank int")
 
