@@ -87,12 +87,10 @@ def _signatures(shingle: int) -> Callable:
     return run
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], least: int = 50_000) -> Iterator[pa.Table]:
-    """Rows sorted by their first two columns, in tables that end where a group ends."""
+def _whole_groups(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Table]:
+    """Rows sorted by their first two columns, in tables of about ``least`` rows that end where a group ends."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not len(batch):
-            continue
+    for batch in (b.slice(at, BLOCK) for b in batches for at in range(0, len(b), BLOCK)):
         held.append(batch)
         if sum(map(len, held)) < least:
             continue
@@ -115,7 +113,7 @@ def _surviving_pairs(table: pa.Table, bounds: tuple[int, ...], allowed: Callable
     new[1:] = (keys[0][1:] != keys[0][:-1]) | (keys[1][1:] != keys[1][:-1])
     starts = np.flatnonzero(new)
     ends = np.repeat(np.append(starts[1:], len(table)), np.diff(np.append(starts, len(table))))
-    left, found = np.arange(len(table)), []
+    left, found = np.arange(len(table), dtype=np.int32), []  # in a bucket of near copies all pairs survive
     for apart in range(1, len(table)):
         left = left[left + apart < ends[left]]
         if not len(left):
@@ -133,22 +131,22 @@ def _surviving_pairs(table: pa.Table, bounds: tuple[int, ...], allowed: Callable
         if len(a):
             found.append((a, b))
     if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int32), np.zeros(0, np.int32)
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
 def _best_partners(bounds: tuple[int, ...]) -> Callable:
     """For each set with a surviving pair: the partner with most surviving pairs, if that has more than itself."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
+        for table in _whole_groups(batches, 2 * BLOCK):
             a, b = _surviving_pairs(table, bounds)
             if not len(a):
                 continue
             nodes = table.column("node").to_numpy()
             pairs = np.bincount(a, minlength=len(table)) + np.bincount(b, minlength=len(table))
-            rank = np.empty(len(table), np.int64)
+            rank = np.empty(len(table), np.int32)
             rank[np.lexsort((-nodes, pairs))] = np.arange(len(table))
-            best = np.full(len(table), -1)
+            best = np.full(len(table), -1, np.int32)
             np.maximum.at(best, np.where(rank[a] < rank[b], a, b), np.maximum(rank[a], rank[b]))
             of_rank = np.argsort(rank)
             rows = np.flatnonzero(pairs)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WIDTH = 4  # bytes of a token id
-REMEMBERED = 500_000
+REMEMBERED = 100_000  # words, about 35 MB; up to twice as many while older ones are still at hand
 SCHEMA = ("doc_id long, start long, length long, token_ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 

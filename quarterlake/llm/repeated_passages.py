@@ -34,6 +34,7 @@ LENGTH, SHORT = 100, 48  # a longer SHORT gives more anchors, but fewer strings
 SPAN = LENGTH - SHORT + 1  # anchors to choose from in a string
 BYTES = 1 << 18  # of text ranked at once
 ROWS = 1 << 20  # positions a task compares among its own
+TOGETHER = 1 << 16  # rows that leave a task at once
 _FIRST = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 
 #: kind: 0 to be compared, 1 to be looked at string by string, 2 removed
@@ -84,10 +85,20 @@ def _merged(doc: np.ndarray, place: np.ndarray, width: np.ndarray) -> tuple[np.n
     return doc[first], place[first], reach[last] - at[first]
 
 
-def _settled(rank, stretch, doc, place, width) -> pa.RecordBatch:
-    """Compare positions of one task: of equal stretches only the first goes on, the others are removed."""
-    order = np.lexsort((place, doc, stretch, rank))
-    rank, stretch, doc, place, width = (x[order] for x in (rank, stretch, doc, place, width))
+def _settled(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """Compare positions of one task: of equal stretches only the first goes on, the others are removed.
+
+    Empties ``held`` and sorts column by column, so that the positions are in memory about twice at most.
+    """
+    columns: list = list(zip(*held))
+    held.clear()
+    for k in range(len(columns)):
+        columns[k] = np.concatenate(columns[k])
+    order = np.lexsort([columns[k] for k in (3, 2, 1, 0)])
+    for k in range(len(columns)):
+        columns[k] = columns[k][order]
+    rank, stretch, doc, place, width = columns
+    columns.clear()
     new_rank = np.append(True, rank[1:] != rank[:-1])
     new = new_rank | np.append(True, stretch[1:] != stretch[:-1])
     first = np.flatnonzero(new)[np.cumsum(new) - 1]
@@ -100,10 +111,14 @@ def _settled(rank, stretch, doc, place, width) -> pa.RecordBatch:
     spread = mixed(gone[0].astype(np.uint64) + gone[1].astype(np.uint64)).view(np.int64)
     new = np.flatnonzero(new)
     new = new[np.argsort(order[new])]  # in the order of the texts, which takes less room in a shuffle
-    kept = [x[new] for x in (rank, stretch, doc, place, width, several.astype(np.int32))]
-    rows = [np.concatenate(x) for x in zip(kept, [spread, spread, *gone, np.full(len(spread), 2, np.int32)])]
-    rows[4] = rows[4].astype(np.int32)
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in rows], names=_COLUMNS)
+    kept = [rank, stretch, doc, place, width.astype(np.int32), several.astype(np.int32)]
+    del order, first, removed, rank, stretch, doc, place, width, several
+    gone = [spread, spread, *gone[:2], gone[2].astype(np.int32), np.full(len(spread), 2, np.int32)]
+    for k in range(len(kept)):
+        kept[k] = np.concatenate([kept[k][new], gone[k]])
+    batch = pa.RecordBatch.from_arrays([pa.array(x) for x in kept], names=_COLUMNS)
+    for at in range(0, len(batch), TOGETHER):
+        yield batch.slice(at, TOGETHER)
 
 
 def _collected(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
@@ -112,17 +127,22 @@ def _collected(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBat
         held.append(part)
         rows += len(part[0])
         if rows >= ROWS:
-            yield _settled(*(np.concatenate(x) for x in zip(*held)))
-            held, rows = [], 0
+            yield from _settled(held)
+            rows = 0
     if rows:
-        yield _settled(*(np.concatenate(x) for x in zip(*held)))
+        yield from _settled(held)
+
+
+def _values(column: pa.Array) -> Iterator:
+    """The values of a column one by one, so that a batch's texts are not all copied at once."""
+    return (x.as_py() for x in column)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     """Rows of some texts at a time, with their bytes in a row and where each starts."""
     held, size = [], 0
     for batch in batches:
-        for row in zip(*(batch.column(k).to_pylist() for k in range(batch.num_columns))):
+        for row in zip(*map(_values, batch.columns)):
             if len(row[2]) >= LENGTH:
                 held.append(row)
                 size += len(row[2])

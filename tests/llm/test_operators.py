@@ -7,13 +7,15 @@ import random
 import re
 import textwrap
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quarterlake.llm import near_duplicates
+from quarterlake.llm import near_duplicates, repeated_passages
 from quarterlake.llm.components import connected_components
 from quarterlake.llm.language import identify_language, language_profiles
 from quarterlake.llm.licences import NAMES, TEXTS, scan_licences, words_needed
@@ -370,3 +372,31 @@ def test_whole_pipeline(spark, sf001, tmp_path):
     assert max(fill.values()) <= 2048
     docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def peak_bytes(batches) -> tuple[int, int]:
+    """The most memory that a task's function takes while it runs, and the most rows it hands over at once."""
+    tracemalloc.start()
+    rows = max(map(len, batches))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak, rows
+
+
+def test_passages_are_compared_in_little_memory():
+    def parts():
+        rng, n = np.random.default_rng(1), repeated_passages.ROWS // 64
+        for k in range(64):
+            yield *rng.integers(0, 1 << 40, (2, n)), np.full(n, k), np.arange(n), np.zeros(n, np.int64)
+
+    peak, rows = peak_bytes(repeated_passages._collected(parts()))
+    assert peak < 120 * repeated_passages.ROWS and rows < repeated_passages.ROWS / 10
+
+
+def test_large_buckets_are_compared_in_little_memory():
+    """A task that gets several full blocks of copies holds the pairs of some of them at a time."""
+    block = near_duplicates.BLOCK
+    rows = pa.record_batch({"bucket": np.repeat(np.arange(6), block), "block": np.zeros(6 * block, np.int64),
+                            "node": np.arange(6 * block), "signature": [bytes(near_duplicates.ROWS * near_duplicates.BANDS)] * 6 * block})
+    bounds = near_duplicates.fewest_matches(0.8, 1e-6)
+    assert peak_bytes(near_duplicates._best_partners(bounds)(iter([rows])))[0] < 150e6
